@@ -26,10 +26,17 @@ def build_session(app: str = "crosswalk", master: str | None = None, extra: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage require it."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` when the session names one.
+
+    Otherwise a ``_checkpoints`` folder beside the output tables, which live
+    on the same shared storage, so every executor can read what another wrote.
+    """
+    from crosswalk.sources.tables import output_dir
+
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{output_dir(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path
 
