@@ -32,7 +32,9 @@ def _norm(v, unordered: bool):
         return tuple(_norm(x, unordered) for x in tuple(v))
     if isinstance(v, dict):
         return tuple(_norm(x, unordered) for x in v.values())
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, tuple):
+        return tuple(_norm(x, unordered) for x in v)
+    if isinstance(v, list):
         items = [_norm(x, unordered) for x in v]
         if unordered:
             items = sorted(items, key=_sort_key)
