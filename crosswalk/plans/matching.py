@@ -70,15 +70,20 @@ def all_pairs_distance(vectors: DataFrame) -> DataFrame:
     return pairs.select("query_id", "record_id", "platform", "distance")
 
 
-def best_per_anchor(vectors: DataFrame) -> DataFrame:
-    """Winner per master_id and platform: nearest to any of the id's vectors, ties by alias, record_id."""
+def best_per_anchor(vectors: DataFrame, id_col: str = "record_id", ties: list[str] = RECORD_TIES) -> DataFrame:
+    """Winner per master_id and platform: nearest to any of the id's vectors.
+
+    Ties go by distance rounded to 9 decimals, then ``ties`` (NULLs first).
+    Returns master_id, platform, the tie columns, ``id_col`` and distance.
+    """
     valid = valid_records(vectors)
     plan = _plan(vectors.sparkSession, valid)
-    anchors = distinct_anchors(vectors)
+    anchors = with_master_id(valid).select("master_id", "embedding").distinct()
+    rec_cols = list(dict.fromkeys([id_col, *ties]))
     pairs = sim.nearest_per_platform(
-        anchors, valid.select("record_id", "platform", "alias", "embedding"), ["master_id"], RECORD_TIES, RECORD_TIES, plan
+        anchors, valid.select("platform", *rec_cols, "embedding"), ["master_id"], rec_cols, list(ties), plan
     )
-    return sim.reduce_nearest(pairs, ["master_id"], RECORD_TIES, [])
+    return sim.reduce_nearest(pairs, ["master_id"], list(ties), [id_col])
 
 
 def best_per_anchor_platform(vectors: DataFrame) -> DataFrame:
@@ -110,12 +115,16 @@ def assemble_master_records(winners: DataFrame, group_col: str, out_col: str) ->
     return _score(grouped.withColumnRenamed(group_col, out_col))
 
 
-def master_records(vectors: DataFrame) -> DataFrame:
-    """A scored master record for every master id over all valid records, with no distance cut-off."""
+def master_records(vectors: DataFrame, id_col: str = "record_id", ties: list[str] = RECORD_TIES) -> DataFrame:
+    """A scored master record for every master id over all valid records, with no distance cut-off.
+
+    Matching carries only ids and vectors; the attributes of the winners are
+    joined back afterwards, so the quadratic stage never moves them.
+    """
     valid = valid_records(vectors)
-    winners = best_per_anchor(vectors)
-    payload = valid.select("record_id", "bio", "email", "region", "city")
-    full = winners.join(payload, "record_id")
+    winners = best_per_anchor(vectors, id_col, ties).select("master_id", "platform", id_col, "distance")
+    payload = valid.select(id_col, "alias", "bio", "email", "region", "city")
+    full = winners.join(payload, id_col)
     return assemble_master_records(full, "master_id", "master_id")
 
 
@@ -144,15 +153,18 @@ def filter_alias(vectors: DataFrame, pattern: str = "%lab%") -> DataFrame:
     return vectors.where(alias_matches(F.col("alias"), pattern)).select("record_id", "platform", "alias")
 
 
-def pick_probe(vectors: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The matching valid record with the smallest (platform, alias, record_id); zero or one row."""
+PROBE_ORDER = ["platform", "alias", "record_id"]
+
+
+def pick_probe(vectors: DataFrame, pattern: str = DEFAULT_PATTERN, order: list[str] = PROBE_ORDER) -> DataFrame:
+    """The matching valid record first in ``order`` (NULLs first); zero or one row."""
     cands = valid_records(vectors).where(alias_matches(F.col("alias"), pattern))
-    return cands.orderBy("platform", "alias", "record_id").limit(1).select("record_id", "platform", "alias", "embedding")
+    return cands.orderBy(*order).limit(1)
 
 
-def _probe_distances(vectors: DataFrame, pattern: str) -> tuple[DataFrame, Column]:
+def _probe_distances(vectors: DataFrame, pattern: str, order: list[str] = PROBE_ORDER) -> tuple[DataFrame, Column]:
     """Valid records with their distance to the probe; the probe travels as a scalar subquery."""
-    probe = pick_probe(vectors, pattern)
+    probe = pick_probe(vectors, pattern, order)
     probe_struct = probe.select(F.struct("alias", "embedding").alias("p")).scalar()
     scored = (
         valid_records(vectors)
@@ -164,17 +176,19 @@ def _probe_distances(vectors: DataFrame, pattern: str) -> tuple[DataFrame, Colum
     return scored, probe_struct
 
 
-def vector_search(vectors: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = LOOKUP_K) -> DataFrame:
-    """The k records nearest to the probe, ranked 1 to k by (rounded distance, platform, alias, record_id)."""
-    scored, _ = _probe_distances(vectors, pattern)
-    top = scored.orderBy("tie", "platform", "alias", "record_id").limit(k)
-    ranked = top.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.orderBy("tie", "platform", "alias", "record_id")
-        ).cast("bigint"),
-    )
-    return ranked.select("record_id", "platform", "alias", "bio", "email", "region", "city", "distance", "rank", "probe")
+def vector_search(
+    vectors: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = LOOKUP_K, order: list[str] = PROBE_ORDER
+) -> DataFrame:
+    """The k records nearest to the probe, ranked 1 to k by rounded distance, then ``order``.
+
+    The sort with a limit plans as a per-partition top-k, so the records are
+    scanned once and never shuffled; only k rows per partition move.
+    """
+    scored, _ = _probe_distances(vectors, pattern, order)
+    top = scored.orderBy("tie", *order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("tie", *order)).cast("bigint"))
+    keep = list(dict.fromkeys([*order, "alias", "bio", "email", "region", "city"]))
+    return ranked.select(*keep, "distance", "rank", "probe")
 
 
 def best_per_platform(vectors: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -200,13 +214,15 @@ def closest_matches(vectors: DataFrame, pattern: str = DEFAULT_PATTERN, k: int =
     ).orderBy("distance", "platform")
 
 
-def master_record(vectors: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = MASTER_RECORD_K) -> DataFrame:
+def master_record(
+    vectors: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = MASTER_RECORD_K, order: list[str] = PROBE_ORDER
+) -> DataFrame:
     """Exactly one scored master record for the probe, from its k nearest records.
 
     Without a probe: NULL alias, NULL platform_records, count 0, NULL distances, 'Low'.
     """
-    winners = _first_per_platform(vector_search(vectors, pattern, k))
-    probe_alias = pick_probe(vectors, pattern).select("alias").scalar()
+    winners = _first_per_platform(vector_search(vectors, pattern, k, order))
+    probe_alias = pick_probe(vectors, pattern, order).select("alias").scalar()
     one = winners.agg(
         F.collect_list(platform_record()).alias("recs"),
         F.count_distinct("platform").cast("bigint").alias("platform_count"),
@@ -393,7 +409,7 @@ def run_filter_alias(spark, base_dir):
 
 
 def run_pick_probe(spark, base_dir):
-    return pick_probe(_vectors(spark, base_dir)).drop("embedding")
+    return pick_probe(_vectors(spark, base_dir)).select("record_id", "platform", "alias")
 
 
 def run_vector_search(spark, base_dir):
