@@ -20,6 +20,7 @@ from crosswalk.functions.scoring import confidence_score
 from crosswalk.functions.text import alias_matches, master_id
 from crosswalk.functions.vectors import cosine_distance, invalid_vector_reason, is_valid_vector, tie_distance
 from crosswalk.operators import similarity as sim
+from crosswalk.operators.components import connected_components
 from crosswalk.session import parallelism
 from crosswalk.sources.tables import read_table, replace_table
 
@@ -364,6 +365,20 @@ def match_quality(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     return out.withColumn("precision", F.col("correct") / F.col("pairs"))
 
 
+def entity_clusters(vectors: DataFrame, max_distance: float = 0.2) -> DataFrame:
+    """Every valid record with the smallest record_id of its entity.
+
+    Entities are connected components of the links between a record and its
+    nearest record on each other platform, kept when strictly closer than
+    ``max_distance``.
+    """
+    links = nearest_on_other_platforms(vectors).where(F.col("distance") < F.lit(max_distance))
+    edges = links.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    nodes = valid_records(vectors).select("record_id")
+    comps = connected_components(nodes, edges, "record_id")
+    return comps.select("record_id", F.col("component").alias("cluster_id"))
+
+
 # Jobs over the input folder --------------------------------------------
 
 
@@ -447,3 +462,7 @@ def run_fingerprint_collisions(spark, base_dir):
 
 def run_match_quality(spark, base_dir):
     return match_quality(_vectors(spark, base_dir), read_table(spark, base_dir, "platform_profiles"))
+
+
+def run_entity_clusters(spark, base_dir):
+    return entity_clusters(_vectors(spark, base_dir))

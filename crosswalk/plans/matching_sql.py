@@ -275,3 +275,17 @@ SELECT a_platform AS platform, b_platform AS match_platform, count(*)::BIGINT AS
     (count(*) FILTER (WHERE correct))::DOUBLE / count(*) AS precision
 FROM judged GROUP BY ALL
 """
+
+ENTITY_CLUSTERS = f"""
+WITH RECURSIVE {NEAREST_OTHER_CTE},
+edges AS (
+    SELECT a_id AS x, b_id AS y FROM links WHERE distance < 0.2
+    UNION SELECT b_id AS x, a_id AS y FROM links WHERE distance < 0.2
+),
+reach(node, label) AS (
+    SELECT record_id, record_id FROM valid
+    UNION
+    SELECT e.y, r.label FROM reach r JOIN edges e ON e.x = r.node
+)
+SELECT node AS record_id, min(label) AS cluster_id FROM reach GROUP BY node
+"""

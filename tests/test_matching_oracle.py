@@ -26,6 +26,7 @@ CASES = {
     "master_records_top5": (matching.run_master_records_top5, matching_sql.MASTER_RECORDS_TOP5),
     "fingerprint_collisions": (matching.run_fingerprint_collisions, matching_sql.FINGERPRINT_COLLISIONS),
     "match_quality": (matching.run_match_quality, matching_sql.MATCH_QUALITY),
+    "entity_clusters": (matching.run_entity_clusters, matching_sql.ENTITY_CLUSTERS),
 }
 
 
