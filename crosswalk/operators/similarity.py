@@ -127,23 +127,9 @@ def _empty(schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
 
 
-def nearest_per_platform(
-    anchors: DataFrame,
-    records: DataFrame,
-    anchor_cols: list[str],
-    record_cols: list[str],
-    order_cols: list[str],
-    plan: TilePlan,
-) -> DataFrame:
-    """For every anchor row and platform, the nearest record under (rounded distance, order_cols).
-
-    ``anchors`` has ``anchor_cols`` and ``embedding``; ``records`` has
-    ``platform``, ``record_cols`` (which include ``order_cols``) and
-    ``embedding``. Returns one row per anchor row, tile and platform with
-    ``anchor_cols``, ``platform``, ``tie`` (distance rounded to 9 decimals),
-    ``record_cols`` and ``distance``; reduce with :func:`reduce_nearest`.
-    """
-    record_cols = [c for c in record_cols if c != "platform"]
+def _nearest_kernel(anchors: DataFrame, records: DataFrame, anchor_cols: list[str], record_cols: list[str],
+                    order_cols: list[str]):
+    """The per-group function and output schema of :func:`nearest_per_platform`."""
     a_fields = [anchors.schema[c] for c in anchor_cols]
     r_fields = [records.schema[c] for c in record_cols]
     out = T.StructType(
@@ -180,13 +166,59 @@ def nearest_per_platform(
                 pieces.append(pd.DataFrame(part))
         return pd.concat(pieces, ignore_index=True)[names]
 
+    return kernel, out
+
+
+def nearest_per_platform(
+    anchors: DataFrame,
+    records: DataFrame,
+    anchor_cols: list[str],
+    record_cols: list[str],
+    order_cols: list[str],
+    plan: TilePlan,
+) -> DataFrame:
+    """For every anchor row and platform, the nearest record under (rounded distance, order_cols).
+
+    ``anchors`` has ``anchor_cols`` and ``embedding``; ``records`` has
+    ``platform``, ``record_cols`` (which include ``order_cols``) and
+    ``embedding``. Returns one row per anchor row, tile and platform with
+    ``anchor_cols``, ``platform``, ``tie`` (distance rounded to 9 decimals),
+    ``record_cols`` and ``distance``; reduce with :func:`reduce_nearest`.
+    """
+    record_cols = [c for c in record_cols if c != "platform"]
     anchors = anchors.select(*anchor_cols, "embedding")
-    records = records.select("platform", *[c for c in record_cols if c != "platform"], "embedding")
+    records = records.select("platform", *record_cols, "embedding")
+    kernel, out = _nearest_kernel(anchors, records, anchor_cols, record_cols, order_cols)
     return _tiled(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"]).applyInPandas(
         kernel, out
     )
 
 
+def nearest_per_platform_in_groups(
+    anchors: DataFrame,
+    records: DataFrame,
+    keys: list[str],
+    anchor_cols: list[str],
+    record_cols: list[str],
+    order_cols: list[str],
+    partitions: int,
+) -> DataFrame:
+    """As :func:`nearest_per_platform`, but an anchor meets only the records sharing its ``keys``.
+
+    Both sides carry the ``keys`` columns already (for instance an index cell
+    and tile numbers); each group is scored exactly by the same kernel.
+    """
+    record_cols = [c for c in record_cols if c != "platform"]
+    a = anchors.select(*keys, *anchor_cols, F.col("embedding").alias("q_vec"))
+    r = records.select(*keys, "platform", *record_cols, F.col("embedding").alias("r_vec"))
+    kernel, out = _nearest_kernel(
+        anchors.select(*anchor_cols), records.select("platform", *record_cols), anchor_cols, record_cols, order_cols
+    )
+    a = a.repartition(partitions, *keys)
+    r = r.repartition(partitions, *keys)
+    return a.groupBy(*keys).cogroup(r.groupBy(*keys)).applyInPandas(kernel, out)
+
+
 def reduce_nearest(pairs: DataFrame, group_cols: list[str], order_cols: list[str], carry: list[str]) -> DataFrame:
     """Keep, per ``group_cols`` and platform, the row first in (tie, order_cols).
 

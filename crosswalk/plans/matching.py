@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crosswalk.functions.scoring import confidence_score
 from crosswalk.functions.text import alias_matches, master_id
 from crosswalk.functions.vectors import cosine_distance, invalid_vector_reason, is_valid_vector, tie_distance
+from crosswalk.operators import ivf
 from crosswalk.operators import similarity as sim
 from crosswalk.operators.components import connected_components
 from crosswalk.session import parallelism
@@ -379,6 +380,56 @@ def entity_clusters(vectors: DataFrame, max_distance: float = 0.2) -> DataFrame:
     return comps.select("record_id", F.col("component").alias("cluster_id"))
 
 
+def approximate_best_per_anchor(
+    vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION, certify: bool = True
+) -> DataFrame:
+    """Winners per master_id and platform from an inverted-file search; every distance returned is exact.
+
+    With ``certify`` (the default) cells that distance bounds cannot rule out
+    are probed too, so the winners equal the exact ones; without it this is
+    the plain candidate search whose recall :func:`blocking_recall` reports.
+    """
+    valid = valid_records(vectors)
+    anchors = with_master_id(valid).select("master_id", "embedding").distinct()
+    pairs = ivf.nearest_per_platform_ivf(
+        anchors, valid.select("record_id", "platform", "alias", "embedding"), ["master_id"], RECORD_TIES, RECORD_TIES,
+        parallelism(vectors.sparkSession), probe_fraction, certify=certify,
+    )
+    return sim.reduce_nearest(pairs, ["master_id"], RECORD_TIES, [])
+
+
+def approximate_master_records(vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION) -> DataFrame:
+    """Scored master records from the winners an inverted-file search finds, without platform_records."""
+    w = approximate_best_per_anchor(vectors, probe_fraction)
+    out = w.groupBy("master_id").agg(
+        F.count_distinct("platform").cast("bigint").alias("platform_count"),
+        F.min("distance").alias("best_match_distance"),
+        F.avg("distance").alias("avg_match_distance"),
+    )
+    return _score(out)
+
+
+def blocking_recall(vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION) -> DataFrame:
+    """Per platform, and over all platforms: exact winners, how many the uncertified candidate search found, and the share.
+
+    A winner counts as found when the approximate search returns a record at
+    the same distance (within 1e-9), so an equally near tie counts too.
+    """
+    exact = best_per_anchor(vectors).select("master_id", "platform", F.col("distance").alias("exact"))
+    approx = approximate_best_per_anchor(vectors, probe_fraction, certify=False).select(
+        "master_id", "platform", F.col("distance").alias("approx")
+    )
+    both = exact.join(approx, ["master_id", "platform"], "left").withColumn(
+        "found", F.coalesce(F.abs(F.col("approx") - F.col("exact")) <= F.lit(1e-9), F.lit(False))
+    )
+    per = both.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("exact_winners"), F.count(F.when(F.col("found"), True)).alias("found")
+    )
+    total = per.agg(F.lit("all").alias("platform"), F.sum("exact_winners").alias("exact_winners"), F.sum("found").alias("found"))
+    out = per.unionByName(total)
+    return out.withColumn("recall", F.col("found") / F.col("exact_winners"))
+
+
 # Jobs over the input folder --------------------------------------------
 
 
@@ -466,3 +517,11 @@ def run_match_quality(spark, base_dir):
 
 def run_entity_clusters(spark, base_dir):
     return entity_clusters(_vectors(spark, base_dir))
+
+
+def run_approximate_master_records(spark, base_dir):
+    return approximate_master_records(_vectors(spark, base_dir))
+
+
+def run_blocking_recall(spark, base_dir):
+    return blocking_recall(_vectors(spark, base_dir))
