@@ -141,14 +141,8 @@ def fallback_profiles(people: DataFrame, payloads: DataFrame, platforms=PLATFORM
     return missing.select("person_id", "platform", *vals, F.col("figure").alias("original_figure")).select(*PROFILE_ROW_COLUMNS)
 
 
-def profile_rows(people: DataFrame, payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
-    """One dimension row per person and platform: the chosen response, else the template.
-
-    Written as one left join of people to the chosen responses, so each
-    person is visited once whichever branch applies.
-    """
-    chosen = first_valid_attempt(payloads).select("person_id", J.strict_object(F.col("cleaned")).alias("doc"))
-    joined = people.join(chosen, "person_id", "left")
+def _rows_from(joined: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Five rows per person from people columns and ``doc`` (the chosen response, NULL for the template)."""
     per_platform = [
         F.struct(
             F.lit(p).alias("platform"),
@@ -163,6 +157,22 @@ def profile_rows(people: DataFrame, payloads: DataFrame, platforms=PLATFORMS) ->
     return rows.select(*PROFILE_ROW_COLUMNS)
 
 
+def profile_rows(people: DataFrame, payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """One dimension row per person and platform: the chosen response, else the template.
+
+    Written as one left join of people to the chosen responses, so each
+    person is visited once whichever branch applies.
+    """
+    chosen = first_valid_attempt(payloads).select("person_id", J.strict_object(F.col("cleaned")).alias("doc"))
+    return _rows_from(people.join(chosen, "person_id", "left"), platforms)
+
+
+def rows_for_choices(people: DataFrame, chosen: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Dimension rows of the persons in ``chosen`` (person_id, cleaned text or NULL for the template)."""
+    docs = chosen.select("person_id", J.strict_object(F.col("cleaned")).alias("doc"))
+    return _rows_from(people.join(docs, "person_id"), platforms)
+
+
 def rejected_profiles(payloads: DataFrame) -> DataFrame:
     return profile_status(payloads).where(F.col("status") != "accepted").select(
         "payload_id", F.col("status").alias("reason")
