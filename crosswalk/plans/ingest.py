@@ -75,6 +75,26 @@ def profile_status(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
     return with_doc.withColumn("parsed", parsed).withColumn("valid", valid).withColumn("status", status).drop("_doc")
 
 
+def parse_profiles(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """payload_id, whether the cleaned text is one strict JSON object, and the profile it holds.
+
+    ``profile`` has a struct per platform with the five attributes as text
+    (JSON null as NULL); a platform or key that is absent gives NULL too, so
+    use ``validate_profiles`` to tell the two apart.
+    """
+    st = payloads.withColumn("cleaned", clean_profile_text(F.col("raw"))).withColumn(
+        "_doc", J.strict_object(F.col("cleaned"))
+    )
+    profile = F.struct(
+        *[F.struct(*[J.as_text(F.col("_doc"), J.path_of(p, k)).alias(k) for k in ATTRS]).alias(p) for p in platforms]
+    )
+    return st.select(
+        "payload_id",
+        F.col("_doc").isNotNull().alias("parsed"),
+        F.when(F.col("_doc").isNotNull(), profile).alias("profile"),
+    )
+
+
 def validate_profiles(payloads: DataFrame) -> DataFrame:
     """payload_id and whether the response is a complete profile."""
     return profile_status(payloads).select("payload_id", "valid")
@@ -339,6 +359,11 @@ def run_clean_payloads(spark, base_dir):
     return clean_payloads(prof, posts)
 
 
+def run_parse_profiles(spark, base_dir):
+    (prof,) = _inputs(spark, base_dir, "profile_payloads")
+    return parse_profiles(prof)
+
+
 def run_validate_profiles(spark, base_dir):
     (prof,) = _inputs(spark, base_dir, "profile_payloads")
     return validate_profiles(prof)

@@ -180,3 +180,13 @@ SELECT pe.person_id,
     CASE WHEN c.attempt IS NOT NULL THEN 'accepted' ELSE 'fallback' END AS outcome
 FROM people pe LEFT JOIN chosen c ON c.person_id = pe.person_id
 """
+
+PARSE_PROFILES = f"""
+WITH prof_clean AS (SELECT *, {_clean_profile('raw')} AS cleaned FROM profile_payloads),
+prof_doc AS (SELECT *, {_object('cleaned')} AS doc FROM prof_clean)
+SELECT payload_id, doc IS NOT NULL AS parsed,
+    CASE WHEN doc IS NOT NULL THEN {{{", ".join(
+        f"'{p}': {{{', '.join(f"'{k}': json_extract_string(doc, '$.{p}.{k}')" for k in ATTRIBUTES)}}}" for p in PLATFORM_NAMES
+    )}}} END AS profile
+FROM prof_doc
+"""

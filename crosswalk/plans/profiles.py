@@ -49,6 +49,31 @@ def nest_activities(profiles: DataFrame, posts: DataFrame) -> DataFrame:
     return pairs.groupBy(*PROFILE_KEY).agg(F.collect_list(activity_struct()).alias("activities"))
 
 
+def unnest_activities(nested: DataFrame) -> DataFrame:
+    """One flat row per struct of each nested profile; the inverse of :func:`nest_activities`.
+
+    A profile without posts comes back as one row with NULL post columns, so
+    unnesting the nested view gives back the profile-post join as a multiset.
+    """
+    return nested.select(*PROFILE_KEY, F.inline("activities"))
+
+
+def register_views(spark: SparkSession, base_dir: str) -> list[str]:
+    """Register the five per-platform nested views and the unified view as temporary views, for SQL users.
+
+    Names follow the tables: ``{platform}_user_view`` and
+    ``all_platforms_user_view``. Returns the registered names.
+    """
+    names = []
+    for p, view in platform_user_views(spark, base_dir).items():
+        name = f"{p.lower()}_user_view"
+        view.createOrReplaceTempView(name)
+        names.append(name)
+    unified_profiles(*_inputs(spark, base_dir)).createOrReplaceTempView("all_platforms_user_view")
+    names.append("all_platforms_user_view")
+    return names
+
+
 def platform_field_names(platforms: DataFrame) -> dict[str, tuple[str, str, str, str, str]]:
     """Each platform's own names for post, likes, shares, comments and date, from the five-row platforms table."""
     rows = platforms.select("platform", "post_field", "likes_field", "shares_field", "comments_field").collect()
@@ -193,3 +218,7 @@ def run_duplicate_alias_profiles(spark, base_dir):
 def run_orphan_posts(spark, base_dir):
     profiles, posts = _inputs(spark, base_dir)
     return orphan_posts(posts, profiles)
+
+
+def run_unnest_activities(spark, base_dir):
+    return unnest_activities(nest_activities(*_inputs(spark, base_dir)))

@@ -68,3 +68,6 @@ FROM platform_posts f
 WHERE NOT EXISTS (SELECT 1 FROM platform_profiles p WHERE p.platform = f.platform AND p.alias = f.alias)
 GROUP BY ALL
 """
+
+# Unnesting the nested view gives back the profile-post join.
+UNNEST_ACTIVITIES = JOIN_PROFILE_ACTIVITY

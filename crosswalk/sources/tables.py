@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosswalk.schemas import TABLE_SCHEMAS
@@ -68,3 +69,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_platform_tables(
+    spark: SparkSession, kind: str, platforms, schema: T.StructType, out_dir: str | None = None
+) -> DataFrame:
+    """Stack the stored per-platform tables of one kind (``dimension`` or ``fact``) into one long table.
+
+    Each row is tagged with the platform of the table it came from, so a
+    fact row's own ``platform`` column is never trusted for the link.
+    """
+    parts = []
+    for p in platforms:
+        df = read_output(spark, f"{p.lower()}_{kind}", schema, out_dir)
+        parts.append(df.select(F.lit(p).alias("platform"), *[c for c in df.columns if c != "platform"]))
+    return union_all(parts)

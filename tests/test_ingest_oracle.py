@@ -6,6 +6,7 @@ from oracle import compare, data_dir, duck
 from crosswalk.plans import ingest, ingest_sql
 
 CASES = {
+    "parse_profiles": (ingest.run_parse_profiles, ingest_sql.PARSE_PROFILES),
     "clean_payloads": (ingest.run_clean_payloads, ingest_sql.CLEAN_PAYLOADS),
     "validate_profiles": (ingest.run_validate_profiles, ingest_sql.VALIDATE_PROFILES),
     "first_valid_attempt": (ingest.run_first_valid_attempt, ingest_sql.FIRST_VALID_ATTEMPT),

@@ -6,6 +6,7 @@ from oracle import compare, data_dir, duck
 from crosswalk.plans import profiles, profiles_sql
 
 CASES = {
+    "unnest_activities": (profiles.run_unnest_activities, profiles_sql.UNNEST_ACTIVITIES),
     "join_profile_activity": (profiles.run_join_profile_activity, profiles_sql.JOIN_PROFILE_ACTIVITY),
     "nest_activities": (profiles.run_nest_activities, profiles_sql.NEST_ACTIVITIES),
     "platform_user_views": (profiles.run_platform_user_views, profiles_sql.PLATFORM_USER_VIEWS),
