@@ -17,7 +17,8 @@ def _unified(profiles: str, posts: str) -> str:
     return f"""
 u AS (
     SELECT p.platform, p.alias, p.bio, p.email, p.region, p.city,
-        list({{'post': f.post, 'likes': f.likes, 'shares': f.shares, 'comments': f.comments, 'date': f.date}}) AS activities,
+        list({{'post': f.post, 'likes': f.likes, 'shares': f.shares, 'comments': f.comments, 'date': f.date}}
+             ORDER BY f.post NULLS FIRST, f.likes NULLS FIRST, f.shares NULLS FIRST, f.comments NULLS FIRST, f.date NULLS FIRST) AS activities,
         string_agg(f.post, ' ' ORDER BY f.post) AS post_text
     FROM {profiles} p LEFT JOIN {posts} f ON f.platform = p.platform AND f.alias = p.alias
     GROUP BY ALL

@@ -39,14 +39,18 @@ def join_profile_activity(profiles: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def activity_struct(names=ACTIVITY_FIELDS) -> Column:
-    """A post as a struct; ``names`` renames post, likes, shares, comments and date in that order."""
+    """A post as a struct; ``names`` renames post, likes, shares, comments and date in that order.
+
+    Nested arrays are sorted by these fields in this order, NULLs first, so
+    their order never depends on partitioning.
+    """
     return F.struct(*[F.col(src).alias(dst) for src, dst in zip(POST_COLUMNS, names)])
 
 
 def nest_activities(profiles: DataFrame, posts: DataFrame) -> DataFrame:
     """One row per distinct profile tuple with all of its posts (one all-NULL struct when it has none)."""
     pairs = join_profile_activity(profiles, posts)
-    return pairs.groupBy(*PROFILE_KEY).agg(F.collect_list(activity_struct()).alias("activities"))
+    return pairs.groupBy(*PROFILE_KEY).agg(F.array_sort(F.collect_list(activity_struct())).alias("activities"))
 
 
 def unnest_activities(nested: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def platform_user_view(profiles: DataFrame, posts: DataFrame, platform: str, nam
     prof = profiles.where(F.col("platform") == platform)
     p = posts.where(F.col("platform") == platform)
     pairs = join_profile_activity(prof, p)
-    return pairs.groupBy(*ATTRS).agg(F.collect_list(activity_struct(names)).alias("activities"))
+    return pairs.groupBy(*ATTRS).agg(F.array_sort(F.collect_list(activity_struct(names))).alias("activities"))
 
 
 COMMON_ACTIVITIES = T.ArrayType(ACTIVITY)

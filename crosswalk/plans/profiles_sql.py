@@ -7,14 +7,16 @@ FROM platform_profiles p LEFT JOIN platform_posts f ON f.platform = p.platform A
 
 NEST_ACTIVITIES = f"""
 SELECT platform, alias, bio, email, region, city,
-    list({{'post': post, 'likes': likes, 'shares': shares, 'comments': comments, 'date': date}}) AS activities
+    list({{'post': post, 'likes': likes, 'shares': shares, 'comments': comments, 'date': date}}
+         ORDER BY post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST, date NULLS FIRST) AS activities
 FROM ({JOIN_PROFILE_ACTIVITY}) GROUP BY ALL
 """
 
 # The GitHub view, in GitHub's own field names.
 PLATFORM_USER_VIEWS = """
 SELECT p.alias, p.bio, p.email, p.region, p.city,
-    list({'repository': f.post, 'stars': f.likes, 'forks': f.shares, 'issues': f.comments, 'date': f.date}) AS activities
+    list({'repository': f.post, 'stars': f.likes, 'forks': f.shares, 'issues': f.comments, 'date': f.date}
+         ORDER BY f.post NULLS FIRST, f.likes NULLS FIRST, f.shares NULLS FIRST, f.comments NULLS FIRST, f.date NULLS FIRST) AS activities
 FROM platform_profiles p LEFT JOIN platform_posts f ON f.platform = p.platform AND f.alias = p.alias
 WHERE p.platform = 'GitHub'
 GROUP BY ALL
@@ -26,7 +28,8 @@ UNION_PLATFORMS = NEST_ACTIVITIES
 POST_TEXT_CTE = f"""
 texts AS (
     SELECT platform, alias, bio, email, region, city, string_agg(post, ' ' ORDER BY post) AS post_text,
-        list({{'post': post, 'likes': likes, 'shares': shares, 'comments': comments, 'date': date}}) AS activities
+        list({{'post': post, 'likes': likes, 'shares': shares, 'comments': comments, 'date': date}}
+             ORDER BY post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST, date NULLS FIRST) AS activities
     FROM ({JOIN_PROFILE_ACTIVITY}) GROUP BY ALL
 )"""
 
