@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,17 @@ def master_id(df_cols=ATTRS) -> Column:
     return fingerprint(*[F.col(c) for c in df_cols])
 
 
+def fill_template(template: str, **values: Column) -> Column:
+    """The template with each ``{name}`` replaced by the column of that name; NULL if any used column is NULL."""
+    parts = []
+    for literal, name, _, _ in string.Formatter().parse(template):
+        if literal:
+            parts.append(F.lit(literal))
+        if name is not None:
+            parts.append(values[name])
+    return F.concat(*parts)
+
+
 def derive_email(figure: Column, platform: Column) -> Column:
     """lower(figure) with every U+0020 replaced by '.', then '@', lower(platform), '.com'."""
     return F.concat(

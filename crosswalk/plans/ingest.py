@@ -28,9 +28,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import jsontext as J
-from crosswalk.functions.text import clean_post_text, clean_profile_text, derive_email as email_of, strip_outer
+from crosswalk.functions.text import clean_post_text, clean_profile_text, fill_template, strip_outer
+from crosswalk.functions.text import derive_email as email_of
 from crosswalk.functions.timeparse import parse_iso_timestamp
-from crosswalk.schemas import ATTRS, FALLBACK_CITY, FALLBACK_REGION, MAX_PROFILE_ATTEMPTS, PLATFORMS, dimension_table, fact_table
+from crosswalk.schemas import (
+    ATTRS,
+    FALLBACK_ALIAS,
+    FALLBACK_BIO,
+    FALLBACK_CITY,
+    FALLBACK_REGION,
+    MAX_PROFILE_ATTEMPTS,
+    PLATFORMS,
+    dimension_table,
+    fact_table,
+)
 from crosswalk.session import checkpoint_dir
 from crosswalk.sources.tables import read_table, replace_table
 
@@ -141,8 +152,8 @@ def unpivot_profiles(people: DataFrame, payloads: DataFrame, platforms=PLATFORMS
 def fallback_values(figure: Column, field: Column, platform: Column) -> list[Column]:
     """alias, bio, email, region and city of a template profile."""
     return [
-        F.concat(figure, F.lit(" on "), platform).alias("alias"),
-        F.concat(F.lit("Fictional bio for "), figure, F.lit(", an expert in "), field, F.lit(".")).alias("bio"),
+        fill_template(FALLBACK_ALIAS, figure=figure, platform=platform).alias("alias"),
+        fill_template(FALLBACK_BIO, figure=figure, field=field).alias("bio"),
         email_of(figure, platform).alias("email"),
         F.lit(FALLBACK_REGION).alias("region"),
         F.lit(FALLBACK_CITY).alias("city"),

@@ -33,7 +33,10 @@ CONFIDENCE_TIERS: tuple[tuple[str, int, float], ...] = (
 )
 LOWEST_TIER = "Low"
 
-# Fallback profile texts for a person with no valid response.
+# Template profile of a person with no valid response: alias and bio formats
+# ({figure}, {platform} and {field} are filled in per row), then region and city.
+FALLBACK_ALIAS = "{figure} on {platform}"
+FALLBACK_BIO = "Fictional bio for {figure}, an expert in {field}."
 FALLBACK_REGION = "Unknown Region"
 FALLBACK_CITY = "Unknown City"
 
