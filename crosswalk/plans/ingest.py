@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import jsontext as J
+from crosswalk.functions.columns import pin
 from crosswalk.functions.text import clean_post_text, clean_profile_text, fill_template, strip_outer
 from crosswalk.functions.text import derive_email as email_of
 from crosswalk.functions.timeparse import parse_iso_timestamp
@@ -62,28 +63,52 @@ class Loaded:
 # Profiles ---------------------------------------------------------------
 
 
+def platform_map(doc: Column, platform: str) -> Column:
+    """The platform's object as map<string,string>: every key present, JSON null as NULL, other values as text.
+
+    NULL when the platform is missing or does not hold an object. One lookup
+    per platform gives both key presence and values, which keeps the
+    generated code small.
+    """
+    return F.try_variant_get(doc, J.path_of(platform), "map<string,string>")
+
+
 def _profile_valid(v: Column, platforms=PLATFORMS) -> Column:
-    checks = [J.has_key(v, J.path_of(p, k)) for p in platforms for k in ATTRS]
+    required = F.array(*[F.lit(k) for k in ATTRS])
     out = v.isNotNull()
-    for c in checks:
-        out = out & c
+    for p in platforms:
+        out = out & (F.size(F.array_except(required, F.map_keys(platform_map(v, p)))) == 0)
     return F.coalesce(out, F.lit(False))
 
 
+def _attr(doc: Column, platform: str, key: str) -> Column:
+    return F.try_element_at(platform_map(doc, platform), F.lit(key))
+
+
+def _pinned_profiles(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Payloads with ``cleaned``, ``_doc`` and one ``_m_<platform>`` map per platform, each computed once."""
+    df = pin(payloads, cleaned=clean_profile_text(F.col("raw")))
+    df = pin(df, _doc=J.strict_object(F.col("cleaned")))
+    return pin(df, **{f"_m_{p}": platform_map(F.col("_doc"), p) for p in platforms})
+
+
 def profile_status(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Adds ``cleaned``, ``parsed``, ``valid`` and ``status`` (empty, not_json, incomplete, accepted)."""
-    cleaned = payloads.withColumn("cleaned", clean_profile_text(F.col("raw")))
-    v = J.strict_object(F.col("cleaned"))
-    with_doc = cleaned.withColumn("_doc", v)
+    df = _pinned_profiles(payloads, platforms)
+    required = F.array(*[F.lit(k) for k in ATTRS])
+    valid = F.col("_doc").isNotNull()
+    for p in platforms:
+        valid = valid & (F.size(F.array_except(required, F.map_keys(F.col(f"_m_{p}")))) == 0)
+    valid = F.coalesce(valid, F.lit(False))
     parsed = F.col("_doc").isNotNull()
-    valid = _profile_valid(F.col("_doc"), platforms)
     status = (
         F.when(F.col("raw").isNull() | (F.col("cleaned") == ""), F.lit("empty"))
         .when(~parsed, F.lit("not_json"))
         .when(~valid, F.lit("incomplete"))
         .otherwise(F.lit("accepted"))
     )
-    return with_doc.withColumn("parsed", parsed).withColumn("valid", valid).withColumn("status", status).drop("_doc")
+    out = df.withColumn("parsed", parsed).withColumn("valid", valid).withColumn("status", status)
+    return out.drop("_doc", *[f"_m_{p}" for p in platforms])
 
 
 def parse_profiles(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
@@ -93,13 +118,11 @@ def parse_profiles(payloads: DataFrame, platforms=PLATFORMS) -> DataFrame:
     (JSON null as NULL); a platform or key that is absent gives NULL too, so
     use ``validate_profiles`` to tell the two apart.
     """
-    st = payloads.withColumn("cleaned", clean_profile_text(F.col("raw"))).withColumn(
-        "_doc", J.strict_object(F.col("cleaned"))
-    )
+    df = _pinned_profiles(payloads, platforms)
     profile = F.struct(
-        *[F.struct(*[J.as_text(F.col("_doc"), J.path_of(p, k)).alias(k) for k in ATTRS]).alias(p) for p in platforms]
+        *[F.struct(*[F.try_element_at(F.col(f"_m_{p}"), F.lit(k)).alias(k) for k in ATTRS]).alias(p) for p in platforms]
     )
-    return st.select(
+    return df.select(
         "payload_id",
         F.col("_doc").isNotNull().alias("parsed"),
         F.when(F.col("_doc").isNotNull(), profile).alias("profile"),
@@ -133,7 +156,7 @@ def _unpivot(doc: Column, platforms=PLATFORMS) -> Column:
             *[
                 F.struct(
                     F.lit(p).alias("platform"),
-                    *[J.as_text(doc, J.path_of(p, k)).alias(k) for k in ATTRS],
+                    *[_attr(doc, p, k).alias(k) for k in ATTRS],
                 )
                 for p in platforms
             ]
@@ -174,11 +197,12 @@ def fallback_profiles(people: DataFrame, payloads: DataFrame, platforms=PLATFORM
 
 def _rows_from(joined: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Five rows per person from people columns and ``doc`` (the chosen response, NULL for the template)."""
+    joined = pin(joined, **{f"_m_{p}": platform_map(F.col("doc"), p) for p in platforms})
     per_platform = [
         F.struct(
             F.lit(p).alias("platform"),
             *[
-                F.when(F.col("doc").isNotNull(), J.as_text(F.col("doc"), J.path_of(p, k))).otherwise(fb).alias(k)
+                F.when(F.col("doc").isNotNull(), F.try_element_at(F.col(f"_m_{p}"), F.lit(k))).otherwise(fb).alias(k)
                 for k, fb in zip(ATTRS, fallback_values(F.col("figure"), F.col("field"), F.lit(p)))
             ],
         )
@@ -219,11 +243,11 @@ def load_profile_payloads(people: DataFrame, payloads: DataFrame, platforms=PLAT
 
 def post_status(payloads: DataFrame) -> DataFrame:
     """Adds ``cleaned``, ``post`` (stripped text when accepted), ``accepted`` and ``status``."""
-    cleaned = payloads.withColumn("cleaned", clean_post_text(F.col("raw")))
-    with_doc = cleaned.withColumn("_doc", J.strict_object(F.col("cleaned")))
-    is_text = F.coalesce(J.value_type(F.col("_doc"), "$.post") == "STRING", F.lit(False))
-    text = strip_outer(J.as_text(F.col("_doc"), "$.post"))
-    has_post = is_text & F.coalesce(F.length(text) > 0, F.lit(False))
+    df = pin(payloads, cleaned=clean_post_text(F.col("raw")))
+    df = pin(df, _doc=J.strict_object(F.col("cleaned")))
+    df = pin(df, _ty=J.value_type(F.col("_doc"), "$.post"), _text=strip_outer(J.as_text(F.col("_doc"), "$.post")))
+    is_text = F.coalesce(F.col("_ty") == "STRING", F.lit(False))
+    has_post = is_text & F.coalesce(F.length("_text") > 0, F.lit(False))
     status = (
         F.when(F.col("raw").isNull() | (F.col("cleaned") == ""), F.lit("empty"))
         .when(F.col("_doc").isNull(), F.lit("not_json"))
@@ -231,10 +255,10 @@ def post_status(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     return (
-        with_doc.withColumn("status", status)
+        df.withColumn("status", status)
         .withColumn("accepted", F.col("status") == "accepted")
-        .withColumn("post", F.when(F.col("accepted"), text))
-        .drop("_doc")
+        .withColumn("post", F.when(F.col("accepted"), F.col("_text")))
+        .drop("_doc", "_ty", "_text")
     )
 
 
