@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosswalk.session import ship_package
+
 MAX_ANCHORS_PER_TILE = 2048
 MAX_RECORDS_PER_TILE = 8192
 # Upper bound on the doubles of one distance chunk held by a Python worker (about 32 MB).
@@ -85,6 +87,7 @@ def _tiled(anchors: DataFrame, records: DataFrame, plan: TilePlan, anchor_hash:
     when both sides come from one scan they would otherwise share one
     attribute, and column pruning of the cogroup can drop it from one side.
     """
+    ship_package(anchors.sparkSession)
     anchors = anchors.withColumnRenamed("embedding", "q_vec")
     records = records.withColumnRenamed("embedding", "r_vec")
     anchor_hash = ["q_vec" if c == "embedding" else c for c in anchor_hash]
@@ -208,6 +211,7 @@ def nearest_per_platform_in_groups(
     Both sides carry the ``keys`` columns already (for instance an index cell
     and tile numbers); each group is scored exactly by the same kernel.
     """
+    ship_package(anchors.sparkSession)
     record_cols = [c for c in record_cols if c != "platform"]
     a = anchors.select(*keys, *anchor_cols, F.col("embedding").alias("q_vec"))
     r = records.select(*keys, "platform", *record_cols, F.col("embedding").alias("r_vec"))

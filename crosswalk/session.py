@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -43,3 +47,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def parallelism(spark: SparkSession) -> int:
     return int(spark.sparkContext.defaultParallelism)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's application.
+
+    Functions that run on executors (the NumPy kernels, cell assignment, caller
+    models) are pickled by reference to their module, so every worker must be
+    able to import ``crosswalk``. The package is zipped once per application
+    on the driver and added with ``addPyFile``, which sends it to every
+    executor, also ones that join later.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="crosswalk-pyfiles-")) / "crosswalk.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, f.relative_to(pkg.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
