@@ -1,3 +1,6 @@
-"""crosswalk: find the records that describe the same person across several source systems, on Spark."""
+"""crosswalk: find the records that describe the same person across several source systems, on Spark.
 
-__all__ = ["schemas"]
+Subpackages: ``plans`` (the jobs), ``operators`` (tiled cosine kernels, inverted-file search, connected
+components), ``functions`` (column expressions), ``sources`` (table reads and writes) and ``streaming``
+(continuous loaders). ``schemas`` declares every table.
+"""

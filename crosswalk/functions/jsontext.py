@@ -41,11 +41,6 @@ def strict_object(text: Column) -> Column:
     )
 
 
-def has_key(v: Column, path: str) -> Column:
-    """True when the JSON path exists, also when it holds a JSON null."""
-    return F.try_variant_get(v, path, "variant").isNotNull()
-
-
 def value_type(v: Column, path: str) -> Column:
     """Variant type name of the value at a path (e.g. 'STRING', 'BIGINT', 'VOID'), NULL if absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
