@@ -54,7 +54,11 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two de-duplicated edge sets are equal, with one full outer join (one shuffle)."""
+    left = a.withColumn("_in_a", F.lit(True))
+    right = b.withColumn("_in_b", F.lit(True))
+    diff = left.join(right, ["src", "dst"], "full_outer").where(F.col("_in_a").isNull() | F.col("_in_b").isNull())
+    return diff.isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id") -> DataFrame:
