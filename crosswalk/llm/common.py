@@ -97,3 +97,36 @@ def numbered(df: DataFrame, group: list[str], order: list[str], out: str) -> Dat
 def utf8_text(column: str | Column) -> Column:
     """A text column with null read as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+class DigestStore:
+    """Results kept by content in a shared folder: one row per digest of a text and version of what was computed from it.
+
+    A store can serve many runs. Only texts without a row for the current
+    version have to be worked on, each once however many copies there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: str, fields: str):
+        self.spark, self.path, self.version = spark, path, version
+        self.schema = f"digest string, version string, {fields}"
+        spark.createDataFrame([], self.schema).write.mode("append").parquet(path)
+
+    def rows(self) -> DataFrame:
+        """What is stored for the current version; a digest that two runs stored at once comes once."""
+        found = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("version") == self.version).drop("version")
+        return found.dropDuplicates(["digest"])
+
+    def missing(self, texts: DataFrame, keyed: DataFrame) -> DataFrame:
+        """(``digest``, ``text``) for every digest without a row, from the first of its copies.
+
+        ``texts`` has ``id``, ``digest`` and ``text``; ``keyed`` the same rows without the text.
+        The first copy is found without moving texts, so many copies of one text never meet in a task.
+        """
+        first = keyed.groupBy("digest").agg(F.min("id").alias("_id")).join(self.rows().select("digest"), "digest", "left_anti")
+        first = first.withColumnRenamed("digest", "_digest")
+        same = (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id"))
+        return texts.join(first, same, "left_semi").select("digest", "text")
+
+    def add(self, found: DataFrame) -> None:
+        """Append the results of missing texts."""
+        found.dropDuplicates(["digest"]).withColumn("version", F.lit(self.version)).write.mode("append").parquet(self.path)
