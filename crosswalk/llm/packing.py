@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,8 @@ LARGE = 1 / 3
 GROUPS = 400
 #: Words that a worker remembers with their ids; beyond it the memory starts afresh.
 WORDS_KEPT = 1_000_000
+#: Bytes of text that are tokenised together, besides a text that is longer itself.
+TEXT_BYTES = 16_000_000
 
 
 class WordEncoder:
@@ -48,35 +51,56 @@ class WordEncoder:
 
     The tokenizer never joins anything across white space, nor a letter with a
     full stop or comma that ends a word, so a text's ids are its words' ids in a
-    row. Texts with a special token's string take the tokenizer's own way.
+    row. A word of nothing but Latin letters is one unit to the tokenizer and goes
+    to its model directly. Texts with a special token's string are encoded whole.
     """
 
     SPECIAL = "<|endoftext|>"
-    _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-    _END = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+    _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    _END = f"([{_LETTERS}])([.,])([ \\n])"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = self.tokenizer.token_to_id(self.SPECIAL)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if "<|" in text:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = self._END.sub(rb" \1", text.encode().translate(self._LOWER)).split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-                new = list(set(words))
-            for a in range(0, len(new), 1000):
-                part = new[a : a + 1000]
-                ids = np.array(self.tokenizer.encode(self.SPECIAL.join(w.decode() for w in part), add_special_tokens=False).ids, "<u4")
-                self.known.update(zip(part, (p[1:].tobytes() if i else p.tobytes() for i, p in enumerate(np.split(ids, np.flatnonzero(ids == self.special))))))
-        return b"".join(map(self.known.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+    def _learn(self, words: list[str]) -> None:
+        plain = re.compile(f"[{self._LETTERS}]+").fullmatch
+        tokenize, other = self.tokenizer.model.tokenize, []
+        for w in words:
+            if plain(w):
+                self.known[w] = b"".join(t.id.to_bytes(4, "little") for t in tokenize(w.lower().translate(self.byte_letters)))
+            else:
+                other.append(w)
+        for a in range(0, len(other), 1000):
+            part = other[a : a + 1000]
+            ids = np.array(self.tokenizer.encode(self.SPECIAL.join(part), add_special_tokens=False).ids, "<u4")
+            each = np.split(ids, np.flatnonzero(ids == self.special))
+            self.known.update(zip(part, (x[i > 0 :].tobytes() for i, x in enumerate(each))))
+
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+        other = pc.if_else(pa.array(whole), "", texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(other), self._END, r"\1 \2\3"))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        self._learn([w for w in words if w not in self.known])
+        ids = pa.array([self.known[w] for w in words], pa.binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        at = np.frombuffer(ends, np.int32)[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])] if len(ids) else np.zeros(len(texts) + 1, int)
+        data = memoryview(data or b"")
+        found = [data[a:b] for a, b in zip(at[:-1], at[1:])]
+        for i in np.flatnonzero(whole):
+            found[i] = memoryview(np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes())
+        return found
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -96,18 +120,24 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _ENCODERS:
             _ENCODERS[tokenizer] = WordEncoder(tokenizer)
-        encode = _ENCODERS[tokenizer].encode
         for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
-            for i, value in enumerate(batch.column(1)):
-                ids = memoryview(encode(value.as_py() or "") + end)
-                for p, a in enumerate(range(0, len(ids) // 4, capacity)):
-                    own = ids[4 * a : 4 * (a + capacity)]
-                    row.append(i), piece.append(p), start.append(a), length.append(len(own) // 4), crc.append(zlib.crc32(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                names=["key", "piece", "start", "length", "ids_crc32"],
-            )
+            size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+            parts = np.flatnonzero(np.diff(np.cumsum(size) // TEXT_BYTES)) + 1
+            for a, b in zip([0, *parts], [*parts, batch.num_rows]):
+                yield measured(batch.slice(a, b - a))
+
+    def measured(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, piece, start, length, crc = [], [], [], [], []
+        for i, ids in enumerate(_ENCODERS[tokenizer].encode(batch.column(1))):
+            n = len(ids) // 4 + 1
+            for p, a in enumerate(range(0, n, capacity)):
+                own = zlib.crc32(ids[4 * a : 4 * (a + capacity)])
+                last = a + capacity >= n
+                row.append(i), piece.append(p), start.append(a), length.append(n - a if last else capacity), crc.append(zlib.crc32(end, own) if last else own)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+            names=["key", "piece", "start", "length", "ids_crc32"],
+        )
 
     return map_batches(docs, pieces, f"key {key_type}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)
 

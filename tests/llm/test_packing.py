@@ -4,6 +4,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crosswalk.llm import packing
@@ -56,10 +57,11 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer, texts):
     encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     odd = [  # made up for the test
         "", " \n", "It's DON'T I'll.", "a.b, c,d ... x., !!'s 's. 'S", "é. ñ, ≠ a̸.", "ΟΔΟΣ. İstanbul ß ﬁ x y, z.",
-        "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|>", "漢字, かな. 123 4a5.", "tab\tx.\r\ny,\x0bz\x0c\x1c\x85w", "a\x00b. ﻿c", "😀. x😀, ",
+        "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|>", "漢字, かな. 123 4a5.", "tab\tx.\r\ny,\x0bz\x0c\x1c\x85w", "a\x00b. ﻿c", "ÀÉ. ÷× ªº. µ, ß. Ÿ, ŉ.", "  lead. ", "😀. x😀, ",
     ]
-    for text in [*odd, *list(texts.values())[:150]]:
-        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:80]
+    every = [*odd, None, *list(texts.values())[:300]]
+    for text, ids in zip(every, encoder.encode(pa.array(every)), strict=True):
+        assert bytes(ids) == np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes(), text[:80]
 
 
 def test_documents(spark, folder, texts, tokenizer):
