@@ -78,6 +78,7 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
             least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
         if reach < wide:
             least = np.minimum(least[: reach - wide], least[wide - reach :])
+        least = least * _MIX  # the smallest hashes all begin with zeros, and a sieve goes by the first bits
         row = np.searchsorted(starts, np.arange(a, a + len(least)), side="right") - 1
         whole = starts[row + 1] - np.arange(a, a + len(least)) >= LENGTH
         change = np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | (whole[1:] != whole[:-1])])
