@@ -10,6 +10,7 @@ result is also written there as ``<job>_result`` unless ``--show`` is given.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from crosswalk.plans import batches, embedding, ingest, matching, pipeline, profiles
@@ -34,8 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="folder for stored tables (sets spark.crosswalk.outputDir)")
     parser.add_argument("--checkpoint", help="shared checkpoint folder (sets spark.checkpoint.dir)")
     parser.add_argument("--master", help="Spark master URL when not set by spark-submit")
+    parser.add_argument("--pattern", help="LIKE pattern of the alias to look up, in lower case")
+    parser.add_argument("--k", type=int, help="how many nearest records to consider")
+    parser.add_argument("--max-distance", type=float, help="largest cosine distance of a match")
     parser.add_argument("--show", type=int, metavar="N", help="print N result rows instead of storing the result")
     args = parser.parse_args(argv)
+    options = {k: v for k in ("pattern", "k", "max_distance") if (v := getattr(args, k)) is not None}
+    if unknown := options.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
 
     from crosswalk.session import build_session
     from crosswalk.sources.tables import OUTPUT_DIR_SETTING, replace_table
@@ -46,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint:
         extra["spark.checkpoint.dir"] = args.checkpoint
     spark = build_session(f"crosswalk-{args.job}", master=args.master, extra=extra)
-    result = registry[args.job](spark, args.input)
+    result = registry[args.job](spark, args.input, **options)
     if args.show:
         result.show(args.show, truncate=80)
     else:

@@ -45,6 +45,12 @@ def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
+def scaled(a: Column) -> Column:
+    """The array divided by its largest absolute value, so that no square overflows or vanishes."""
+    most = F.array_max(F.transform(a, F.abs))
+    return F.transform(a, lambda x: F.try_divide(x, most))
+
+
 def cosine_distance(a: Column, b: Column) -> Column:
     """1 - a.b / (|a| |b|), read as 0 when rounding makes it negative.
 
@@ -52,9 +58,10 @@ def cosine_distance(a: Column, b: Column) -> Column:
     Used where one side is a single probe; bulk all-pairs work goes through
     the tiled kernel in :mod:`crosswalk.operators.similarity`.
     """
+    x, y = scaled(a), scaled(b)
     checked = F.when(
         F.size(a) != F.size(b), F.raise_error(F.lit("vectors differ in length"))
-    ).otherwise(F.try_divide(dot(a, b), norm(a) * norm(b)))
+    ).otherwise(F.try_divide(dot(x, y), norm(x) * norm(y)))
     d = F.lit(1.0) - checked
     return F.when(d < 0, F.lit(0.0)).otherwise(d)
 

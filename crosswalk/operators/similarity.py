@@ -16,8 +16,10 @@ huge nested loop. This module splits the work into tiles instead:
 4. Per-tile winners are reduced with ordinary Spark aggregates, which combine
    map-side before the shuffle.
 
-Tile sizes come from a count of the records. Blocks are assigned by hashing
-row content, so a heavy key cannot pile into one tile.
+Tile sizes come from a count of the records and the bytes of a vector. A shuffle
+partition holds many tiles, one of them in memory at a time, so the number of
+partitions follows the cluster and not the number of tiles. Blocks are assigned by
+hashing row content, so a heavy key cannot pile into one tile.
 """
 
 from __future__ import annotations
@@ -33,8 +35,13 @@ from pyspark.sql import types as T
 
 from crosswalk.session import ship_package
 
-MAX_ANCHORS_PER_TILE = 2048
-MAX_RECORDS_PER_TILE = 8192
+# Most bytes of one side of a tile, and what a row takes besides its vector.
+SIDE_BYTES = 32_000_000
+ROW_BYTES = 256
+# Most pairs in a tile that returns every pair.
+MOST_PAIRS = 1_000_000
+# Partitions per core, so that uneven tiles even out.
+PARTITIONS_PER_CORE = 4
 # Upper bound on the doubles of one distance chunk held by a Python worker (about 32 MB).
 CHUNK_CELLS = 4_000_000
 
@@ -43,25 +50,35 @@ CHUNK_CELLS = 4_000_000
 class TilePlan:
     a_blocks: int
     b_blocks: int
+    partitions: int
 
     @property
     def tiles(self) -> int:
         return self.a_blocks * self.b_blocks
 
 
-def plan_tiles(n_anchors: int, n_records: int, parallelism: int) -> TilePlan:
-    """Choose block counts so a tile fits in memory and there are enough tiles for every core."""
-    a = max(1, math.ceil(n_anchors / MAX_ANCHORS_PER_TILE))
-    b = max(1, math.ceil(n_records / MAX_RECORDS_PER_TILE))
-    want = max(1, 2 * parallelism)
-    while a * b < want and (n_anchors / a > 64 or n_records / b > 64):
-        if n_anchors / a >= n_records / b and n_anchors / a > 64:
+def tile_rows(dim: int) -> int:
+    """Rows that one side of a tile may have."""
+    return max(1, SIDE_BYTES // (8 * dim + ROW_BYTES))
+
+
+def plan_tiles(n_anchors: int, n_records: int, parallelism: int, dim: int = 64, every_pair: bool = False) -> TilePlan:
+    """Block counts so that a tile fits in memory and every core has tiles, and partitions to hold them.
+
+    With ``every_pair`` tiles are small enough to return all of their pairs.
+    """
+    rows = tile_rows(dim)
+    if every_pair:
+        rows = min(rows, math.isqrt(MOST_PAIRS))
+    a = max(1, math.ceil(n_anchors / rows))
+    b = max(1, math.ceil(n_records / rows))
+    want = 2 * parallelism
+    while a * b < want and max(n_anchors / a, n_records / b) > 64:
+        if n_anchors / a >= n_records / b:
             a += 1
-        elif n_records / b > 64:
-            b += 1
         else:
-            a += 1
-    return TilePlan(a, b)
+            b += 1
+    return TilePlan(a, b, min(a * b, PARTITIONS_PER_CORE * parallelism))
 
 
 def vector_stats(records: DataFrame, vector: str = "embedding") -> tuple[int, int | None]:
@@ -98,25 +115,26 @@ def _tiled(anchors: DataFrame, records: DataFrame, plan: TilePlan, anchor_hash:
     r = records.withColumn("b_blk", _block([F.col(c) for c in record_hash], plan.b_blocks)).withColumn(
         "a_blk", F.explode(F.sequence(F.lit(0), F.lit(plan.a_blocks - 1)))
     )
-    parts = max(1, plan.tiles)
-    a = a.repartition(parts, "a_blk", "b_blk")
-    r = r.repartition(parts, "a_blk", "b_blk")
+    a = a.repartition(plan.partitions, "a_blk", "b_blk")
+    r = r.repartition(plan.partitions, "a_blk", "b_blk")
     return a.groupBy("a_blk", "b_blk").cogroup(r.groupBy("a_blk", "b_blk"))
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
+    """Vectors as rows of length 1; each is first divided by its largest value, so that no square overflows or vanishes."""
     vals = list(series.to_numpy())
     lengths = {len(v) for v in vals}
     if len(lengths) > 1:
         raise ValueError(f"valid vectors differ in length: {sorted(lengths)}")
-    return np.asarray(np.stack(vals), dtype=np.float64)
+    x = np.asarray(np.stack(vals), dtype=np.float64)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
 
 
-def _distances(q: np.ndarray, x: np.ndarray, xnorm: np.ndarray) -> np.ndarray:
+def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     if q.shape[1] != x.shape[1]:
         raise ValueError(f"valid vectors differ in length: {q.shape[1]} and {x.shape[1]}")
-    qnorm = np.sqrt(np.einsum("ij,ij->i", q, q))
-    d = 1.0 - (q @ x.T) / np.outer(qnorm, xnorm)
+    d = 1.0 - q @ x.T
     d[d < 0] = 0.0
     return d
 
@@ -146,7 +164,6 @@ def _nearest_kernel(anchors: DataFrame, records: DataFrame, anchor_cols: list[st
             return _empty(out)
         rec = _sorted_records(rec, order_cols)
         x = _matrix(rec["r_vec"])
-        xnorm = np.sqrt(np.einsum("ij,ij->i", x, x))
         plat = rec["platform"].to_numpy()
         starts = np.flatnonzero(np.r_[True, plat[1:] != plat[:-1]])
         ends = np.r_[starts[1:], len(plat)]
@@ -155,7 +172,7 @@ def _nearest_kernel(anchors: DataFrame, records: DataFrame, anchor_cols: list[st
         pieces = []
         for lo in range(0, len(anc), step):
             q = q_all[lo: lo + step]
-            d = _distances(q, x, xnorm)
+            d = _distances(q, x)
             tie = np.round(d, 9)
             rows = np.arange(len(q))
             for s, e in zip(starts, ends):
@@ -227,7 +244,7 @@ def reduce_nearest(pairs: DataFrame, group_cols: list[str], order_cols: list[str
     """Keep, per ``group_cols`` and platform, the row first in (tie, order_cols).
 
     A min over a struct is an ordinary aggregate, so Spark combines it
-    map-side before the shuffle instead of sorting whole groups.
+    map-side before the shuffle.
     """
     fields = ["tie", *order_cols, *[c for c in carry if c not in order_cols], "distance"]
     best = pairs.groupBy(*group_cols, "platform").agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("w"))
@@ -264,14 +281,13 @@ def nearest_k(
             return _empty(out)
         rec = _sorted_records(rec, order_cols)
         x = _matrix(rec["r_vec"])
-        xnorm = np.sqrt(np.einsum("ij,ij->i", x, x))
         q_all = _matrix(anc["q_vec"])
         kk = min(k, len(rec))
         step = max(1, CHUNK_CELLS // len(rec))
         pieces = []
         for lo in range(0, len(anc), step):
             q = q_all[lo: lo + step]
-            d = _distances(q, x, xnorm)
+            d = _distances(q, x)
             tie = np.round(d, 9)
             if kk < tie.shape[1]:
                 kth = np.partition(tie, kk - 1, axis=1)[:, kk - 1: kk]
@@ -322,14 +338,13 @@ def all_distances(
         if anc.empty or rec.empty:
             return _empty(out)
         x = _matrix(rec["r_vec"])
-        xnorm = np.sqrt(np.einsum("ij,ij->i", x, x))
         q_all = _matrix(anc["q_vec"])
         step = max(1, CHUNK_CELLS // len(rec))
         pieces = []
         nb = len(rec)
         for lo in range(0, len(anc), step):
             q = q_all[lo: lo + step]
-            d = _distances(q, x, xnorm)
+            d = _distances(q, x)
             part = {c: np.repeat(anc[c].to_numpy()[lo: lo + step], nb) for c in anchor_cols}
             part["platform"] = np.tile(rec["platform"].to_numpy(), len(q))
             for c in record_cols:

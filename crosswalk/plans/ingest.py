@@ -40,11 +40,9 @@ from crosswalk.schemas import (
     FALLBACK_REGION,
     MAX_PROFILE_ATTEMPTS,
     PLATFORMS,
-    dimension_table,
-    fact_table,
 )
 from crosswalk.session import checkpoint_dir
-from crosswalk.sources.tables import read_table, replace_table
+from crosswalk.sources.tables import read_table, replace_platform_tables, replace_table
 
 DIMENSION_COLUMNS = ["alias", "bio", "original_figure", "email", "region", "city"]
 FACT_COLUMNS = ["platform", "alias", "post", "likes", "shares", "comments", "date"]
@@ -345,22 +343,12 @@ def load_counts(profiles: DataFrame, posts: DataFrame, platforms=PLATFORMS) -> D
     )
 
 
-# Writing the per-platform tables ----------------------------------------
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing the rows once to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def write_per_platform(rows: DataFrame, kind: str, columns: list[str], platforms=PLATFORMS, out_dir: str | None = None) -> None:
-    """Replace each platform's ``{platform}_dimension`` or ``{platform}_fact`` table with its rows."""
-    name = dimension_table if kind == "dimension" else fact_table
-    for p in platforms:
-        replace_table(rows.where(F.col("platform") == p).select(*columns), name(p), out_dir)
-
-
 # Jobs over the input folder ---------------------------------------------
 
 
@@ -374,7 +362,7 @@ def run_load_profile_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     people, payloads = _inputs(spark, base_dir, "people", "profile_payloads")
     loaded = load_profile_payloads(people, payloads)
     rows = materialize(loaded.rows)
-    write_per_platform(rows, "dimension", DIMENSION_COLUMNS)
+    replace_platform_tables(rows, "dimension", PLATFORMS)
     replace_table(loaded.rejected, "rejected_profile_payloads")
     return rows
 
@@ -384,7 +372,7 @@ def run_load_post_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     people, prof, posts = _inputs(spark, base_dir, "people", "profile_payloads", "post_payloads")
     loaded = load_post_payloads(people, prof, posts)
     rows = materialize(loaded.rows)
-    write_per_platform(rows, "fact", FACT_COLUMNS)
+    replace_platform_tables(rows, "fact", PLATFORMS)
     replace_table(loaded.rejected, "rejected_post_payloads")
     return rows
 

@@ -58,15 +58,15 @@ def distinct_anchors(vectors: DataFrame) -> DataFrame:
     return with_master_id(valid_records(vectors)).select("master_id", "embedding").distinct()
 
 
-def _plan(spark: SparkSession, records: DataFrame, n_anchors: int | None = None) -> sim.TilePlan:
-    n, _ = sim.vector_stats(records)
-    return sim.plan_tiles(n if n_anchors is None else n_anchors, n, parallelism(spark))
+def _plan(spark: SparkSession, records: DataFrame, every_pair: bool = False) -> sim.TilePlan:
+    n, dim = sim.vector_stats(records)
+    return sim.plan_tiles(n, n, parallelism(spark), dim or 1, every_pair)
 
 
 def all_pairs_distance(vectors: DataFrame) -> DataFrame:
     """Distance from every anchor to every valid record (anchors times records rows)."""
     valid = valid_records(vectors)
-    plan = _plan(vectors.sparkSession, valid)
+    plan = _plan(vectors.sparkSession, valid, every_pair=True)
     anchors = distinct_anchors(vectors).withColumnRenamed("master_id", "query_id")
     pairs = sim.all_distances(anchors, valid.select("record_id", "platform", "embedding"), ["query_id"], ["record_id"], plan)
     return pairs.select("query_id", "record_id", "platform", "distance")
@@ -110,7 +110,7 @@ def assemble_master_records(winners: DataFrame, group_col: str, out_col: str) ->
     """Group winners (one per key and platform, with payload columns) into scored master records."""
     grouped = winners.groupBy(group_col).agg(
         F.array_sort(F.collect_list(platform_record())).alias("platform_records"),
-        F.count_distinct("platform").cast("bigint").alias("platform_count"),
+        F.count(F.lit(1)).alias("platform_count"),
         F.min("distance").alias("best_match_distance"),
         F.avg("distance").alias("avg_match_distance"),
     )
@@ -227,7 +227,7 @@ def master_record(
     probe_alias = pick_probe(vectors, pattern, order).select("alias").scalar()
     one = winners.agg(
         F.collect_list(platform_record()).alias("recs"),
-        F.count_distinct("platform").cast("bigint").alias("platform_count"),
+        F.count(F.lit(1)).alias("platform_count"),
         F.min("distance").alias("best_match_distance"),
         F.avg("distance").alias("avg_match_distance"),
     )
@@ -380,43 +380,39 @@ def entity_clusters(vectors: DataFrame, max_distance: float = 0.2) -> DataFrame:
     return comps.select("record_id", F.col("component").alias("cluster_id"))
 
 
-def approximate_best_per_anchor(
-    vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION, certify: bool = True
-) -> DataFrame:
+def approximate_best_per_anchor(vectors: DataFrame, probes: int | None = None) -> DataFrame:
     """Winners per master_id and platform from an inverted-file search; every distance returned is exact.
 
-    With ``certify`` (the default) cells that distance bounds cannot rule out
-    are probed too, so the winners equal the exact ones; without it this is
-    the plain candidate search whose recall :func:`blocking_recall` reports.
+    ``probes`` is the number of cells searched for each vector. More cells find more of the exact winners.
     """
     valid = valid_records(vectors)
     anchors = with_master_id(valid).select("master_id", "embedding").distinct()
     pairs = ivf.nearest_per_platform_ivf(
         anchors, valid.select("record_id", "platform", "alias", "embedding"), ["master_id"], RECORD_TIES, RECORD_TIES,
-        parallelism(vectors.sparkSession), probe_fraction, certify=certify,
+        parallelism(vectors.sparkSession), probes,
     )
     return sim.reduce_nearest(pairs, ["master_id"], RECORD_TIES, [])
 
 
-def approximate_master_records(vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION) -> DataFrame:
+def approximate_master_records(vectors: DataFrame, probes: int | None = None) -> DataFrame:
     """Scored master records from the winners an inverted-file search finds, without platform_records."""
-    w = approximate_best_per_anchor(vectors, probe_fraction)
+    w = approximate_best_per_anchor(vectors, probes)
     out = w.groupBy("master_id").agg(
-        F.count_distinct("platform").cast("bigint").alias("platform_count"),
+        F.count(F.lit(1)).alias("platform_count"),
         F.min("distance").alias("best_match_distance"),
         F.avg("distance").alias("avg_match_distance"),
     )
     return _score(out)
 
 
-def blocking_recall(vectors: DataFrame, probe_fraction: float = ivf.DEFAULT_PROBE_FRACTION) -> DataFrame:
-    """Per platform, and over all platforms: exact winners, how many the uncertified candidate search found, and the share.
+def blocking_recall(vectors: DataFrame, probes: int | None = None) -> DataFrame:
+    """Per platform, and over all platforms: exact winners, how many the approximate search found, and the share.
 
     A winner counts as found when the approximate search returns a record at
     the same distance (within 1e-9), so an equally near tie counts too.
     """
     exact = best_per_anchor(vectors).select("master_id", "platform", F.col("distance").alias("exact"))
-    approx = approximate_best_per_anchor(vectors, probe_fraction, certify=False).select(
+    approx = approximate_best_per_anchor(vectors, probes).select(
         "master_id", "platform", F.col("distance").alias("approx")
     )
     both = exact.join(approx, ["master_id", "platform"], "left").withColumn(
@@ -454,8 +450,8 @@ def run_best_per_anchor_platform(spark, base_dir):
     return best_per_anchor_platform(_vectors(spark, base_dir))
 
 
-def run_master_records_within_distance(spark, base_dir):
-    return master_records_within_distance(_vectors(spark, base_dir))
+def run_master_records_within_distance(spark, base_dir, max_distance: float = 0.3):
+    return master_records_within_distance(_vectors(spark, base_dir), max_distance)
 
 
 def run_confidence_summary(spark, base_dir):
@@ -470,37 +466,39 @@ def run_invalid_vectors(spark, base_dir):
     return invalid_vectors(_vectors(spark, base_dir))
 
 
-def run_filter_alias(spark, base_dir):
-    return filter_alias(_vectors(spark, base_dir))
+def run_filter_alias(spark, base_dir, pattern: str = "%lab%"):
+    return filter_alias(_vectors(spark, base_dir), pattern)
 
 
-def run_pick_probe(spark, base_dir):
-    return pick_probe(_vectors(spark, base_dir)).select("record_id", "platform", "alias")
+def run_pick_probe(spark, base_dir, pattern: str = DEFAULT_PATTERN):
+    return pick_probe(_vectors(spark, base_dir), pattern).select("record_id", "platform", "alias")
 
 
-def run_vector_search(spark, base_dir):
-    return vector_search(_vectors(spark, base_dir)).select("record_id", "platform", "alias", "distance", "rank")
+def run_vector_search(spark, base_dir, pattern: str = DEFAULT_PATTERN, k: int = LOOKUP_K):
+    return vector_search(_vectors(spark, base_dir), pattern, k).select("record_id", "platform", "alias", "distance", "rank")
 
 
-def run_best_per_platform(spark, base_dir):
-    return best_per_platform(_vectors(spark, base_dir))
+def run_best_per_platform(spark, base_dir, pattern: str = DEFAULT_PATTERN):
+    return best_per_platform(_vectors(spark, base_dir), pattern)
 
 
-def run_closest_matches(spark, base_dir):
-    return closest_matches(_vectors(spark, base_dir))
+def run_closest_matches(spark, base_dir, pattern: str = DEFAULT_PATTERN, k: int = LOOKUP_K):
+    return closest_matches(_vectors(spark, base_dir), pattern, k)
 
 
-def run_master_record(spark: SparkSession, base_dir: str, table: str = "all_platforms_master_record") -> DataFrame:
-    """Store the one-row master record of the default probe, replacing the last, and return it."""
-    return replace_table(master_record(_vectors(spark, base_dir)), table)
+def run_master_record(
+    spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN, k: int = MASTER_RECORD_K, table: str = "all_platforms_master_record"
+) -> DataFrame:
+    """Store the one-row master record of the pattern's probe, replacing the last, and return it."""
+    return replace_table(master_record(_vectors(spark, base_dir), pattern, k), table)
 
 
-def run_closest_matches_all(spark, base_dir):
-    return closest_matches_all(_vectors(spark, base_dir))
+def run_closest_matches_all(spark, base_dir, k: int = LOOKUP_K):
+    return closest_matches_all(_vectors(spark, base_dir), k)
 
 
-def run_master_records_top5(spark, base_dir):
-    return master_records_top5(_vectors(spark, base_dir))
+def run_master_records_top5(spark, base_dir, k: int = MASTER_RECORD_K):
+    return master_records_top5(_vectors(spark, base_dir), k)
 
 
 def run_reciprocal_matches(spark, base_dir):
@@ -515,8 +513,8 @@ def run_match_quality(spark, base_dir):
     return match_quality(_vectors(spark, base_dir), read_table(spark, base_dir, "platform_profiles"))
 
 
-def run_entity_clusters(spark, base_dir):
-    return entity_clusters(_vectors(spark, base_dir))
+def run_entity_clusters(spark, base_dir, max_distance: float = 0.2):
+    return entity_clusters(_vectors(spark, base_dir), max_distance)
 
 
 def run_approximate_master_records(spark, base_dir):

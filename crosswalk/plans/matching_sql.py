@@ -289,14 +289,3 @@ reach(node, label) AS (
 )
 SELECT node AS record_id, min(label) AS cluster_id FROM reach GROUP BY node
 """
-
-# The certified inverted-file search returns the exact winners, so its rows equal these.
-APPROXIMATE_MASTER_RECORDS = f"""
-WITH {WINNERS_CTE},
-grouped AS (
-    SELECT master_id, count(DISTINCT platform)::BIGINT AS platform_count,
-        min(distance) AS best_match_distance, avg(distance) AS avg_match_distance
-    FROM winners GROUP BY master_id
-)
-SELECT *, {_tier('platform_count', 'avg_match_distance')} AS confidence_score FROM grouped
-"""

@@ -192,8 +192,7 @@ def _random_records(n, dim, seed):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_tiled_kernel_matches_brute_force(spark, monkeypatch, seed):
-    monkeypatch.setattr(sim, "MAX_ANCHORS_PER_TILE", 7)
-    monkeypatch.setattr(sim, "MAX_RECORDS_PER_TILE", 11)
+    monkeypatch.setattr(sim, "SIDE_BYTES", 7 * (8 * 6 + sim.ROW_BYTES))  # seven rows to a side
     rows = _random_records(60, 6, seed)
     got = {(r.master_id, r.platform): (r.record_id, r.distance) for r in matching.best_per_anchor_platform(_vectors(spark, rows)).collect()}
     mids = {r.record_id: r.master_id for r in matching.record_fingerprint(_vectors(spark, rows)).collect()}
@@ -237,3 +236,32 @@ def test_connected_components_match_union_find(spark):
         spark.createDataFrame(edges, "src long, dst long"),
     ).collect()
     assert {r.id: r.component for r in got} == want
+
+
+@pytest.mark.parametrize("records", [10**7, 10**8])
+def test_partitions_follow_the_cluster_and_not_the_tiles(records):
+    plan = sim.plan_tiles(records, records, parallelism=4000, dim=32)
+    assert plan.partitions <= 4 * 4000
+    assert records / plan.a_blocks * (8 * 32 + sim.ROW_BYTES) <= sim.SIDE_BYTES
+    pairs = sim.plan_tiles(records, records, parallelism=4000, dim=32, every_pair=True)
+    assert (records / pairs.a_blocks) * (records / pairs.b_blocks) <= sim.MOST_PAIRS
+
+
+@pytest.mark.parametrize("size", [1e200, 1e-200])
+def test_vector_length_never_changes_a_distance(spark, size):
+    rows = _random_records(30, 4, 9)
+    longer = [(*r[:7], [x * size for x in r[7]]) for r in rows]
+    for query in (matching.all_pairs_distance, lambda v: matching.vector_search(v, "%al%").select("record_id", "platform", "distance")):
+        one, other = (sorted(map(tuple, query(_vectors(spark, x)).collect())) for x in (rows, longer))
+        assert len(one) == len(other) > 0
+        assert all(a[:-1] == b[:-1] and abs(a[-1] - b[-1]) < 1e-12 for a, b in zip(one, other))
+
+
+def test_errors_inside_a_model_surface():
+    from crosswalk.plans.embedding import _takes
+
+    class Broken:
+        def __call__(self, texts):
+            raise TypeError("inside the model")
+
+    assert not _takes(Broken(), "task_type") and _takes(lambda texts, **options: texts, "task_type")

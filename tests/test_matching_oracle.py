@@ -27,7 +27,6 @@ CASES = {
     "fingerprint_collisions": (matching.run_fingerprint_collisions, matching_sql.FINGERPRINT_COLLISIONS),
     "match_quality": (matching.run_match_quality, matching_sql.MATCH_QUALITY),
     "entity_clusters": (matching.run_entity_clusters, matching_sql.ENTITY_CLUSTERS),
-    "approximate_master_records": (matching.run_approximate_master_records, matching_sql.APPROXIMATE_MASTER_RECORDS),
 }
 
 

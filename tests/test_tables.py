@@ -4,7 +4,7 @@ from oracle import data_dir, rows_of
 
 from crosswalk import schemas as S
 from crosswalk.plans import batches, ingest, profiles
-from crosswalk.sources.tables import read_platform_tables, read_table
+from crosswalk.sources.tables import append_once, read_output, read_platform_tables, read_table, register_tables, replace_platform_tables
 
 
 def test_routed_tables_read_back_as_the_long_tables(spark):
@@ -37,3 +37,40 @@ def test_views_are_registered_for_sql(spark):
     assert n == tuples.count() > 0
     cols = spark.table("github_user_view").schema["activities"].dataType.elementType.fieldNames()
     assert cols == ["repository", "stars", "forks", "issues", "date"]
+
+
+def test_batch_rows_are_in_the_tables_their_targets_name(spark, tmp_path):
+    rows, rejected = batches.load_insert_batches(read_table(spark, data_dir("odd"), "insert_batches"))
+    rows, out = ingest.materialize(rows), str(tmp_path)
+    for _ in range(2):  # a second run adds nothing
+        batches.apply_to_targets(rows, ["batch_id", "row_no"], out)
+        sizes = {r["target"]: r["count"] for r in rows.groupBy("target").count().collect()}
+        assert {name: read_output(spark, name, out_dir=out).count() for name in sizes} == sizes
+    assert rejected.count() > 0
+    register_tables(spark, ["github_fact"], out)
+    assert spark.sql("SELECT count(likes) n FROM github_fact").first().n > 0
+
+
+def test_stored_rejects(spark):
+    folder = data_dir("odd")
+    batches.run_load_insert_batches(spark, folder)
+    stored = {(r["batch_id"], r["row_no"], r["reason"]) for r in read_output(spark, "rejected_batch_rows").collect()}
+    _, rejected = batches.load_insert_batches(read_table(spark, folder, "insert_batches"))
+    assert stored == {tuple(r) for r in rejected.select("batch_id", "row_no", "reason").collect()} and stored
+
+
+def test_platform_without_rows_has_an_empty_table(spark, tmp_path):
+    profiles = read_table(spark, data_dir("odd"), "platform_profiles").where("platform = 'GitHub'")
+    replace_platform_tables(profiles, "dimension", S.PLATFORMS, str(tmp_path))
+    sizes = [read_output(spark, S.dimension_table(p), out_dir=str(tmp_path)).count() for p in S.PLATFORMS]
+    assert sizes == [0, 0, 0, 0, profiles.count()]
+
+
+def test_latest_version_of_a_person_wins_and_a_half_written_one_is_completed(spark, tmp_path):
+    new = lambda person, alias, version: (person, alias, version, "github_dimension")
+    schema = "person_id long, alias string, version long, table_name string"
+    steps = [[new(1, "a", 0), new(2, "b", 0)], [new(1, "c", 1)], [new(1, "c", 1), new(3, "d", 1)]]
+    for step in steps:
+        append_once(spark.createDataFrame(step, schema), "dimension", ["version", "person_id"], str(tmp_path))
+    found = read_output(spark, "github_dimension", out_dir=str(tmp_path))
+    assert sorted(r["alias"] for r in found.collect()) == ["b", "c", "d"]
