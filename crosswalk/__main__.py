@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from crosswalk.plans import batches, embedding, ingest, matching, pipeline, profiles
+from crosswalk.plans import batches, embedding, entities, ingest, matching, pipeline, profiles
 
-MODULES = (pipeline, matching, ingest, profiles, embedding, batches)
+MODULES = (pipeline, matching, ingest, profiles, embedding, batches, entities)
 
 
 def jobs() -> dict:

@@ -24,7 +24,8 @@ def _ok_count(c: str) -> str:
     return f"({_ty(c)} IS NULL OR {_ty(c)} = 'NULL' OR ({_count(c)}) IS NOT NULL)"
 
 
-_DATE = f"CASE WHEN {_ty('date')} = 'VARCHAR' THEN {_iso(chr(100) + 'oc->>' + repr('$.date'))} END"
+_DATE_TEXT = "doc->>'$.date'"
+_DATE = f"CASE WHEN {_ty('date')} = 'VARCHAR' THEN {_iso(_DATE_TEXT)} END"
 _OK = " AND ".join(
     [f"coalesce({_ty(c)} IN ('VARCHAR', 'NULL'), true)" for c in STRINGS]
     + [_ok_count(c) for c in COUNTS]

@@ -71,14 +71,6 @@ def platform_map(doc: Column, platform: str) -> Column:
     return F.try_variant_get(doc, J.path_of(platform), "map<string,string>")
 
 
-def _profile_valid(v: Column, platforms=PLATFORMS) -> Column:
-    required = F.array(*[F.lit(k) for k in ATTRS])
-    out = v.isNotNull()
-    for p in platforms:
-        out = out & (F.size(F.array_except(required, F.map_keys(platform_map(v, p)))) == 0)
-    return F.coalesce(out, F.lit(False))
-
-
 def _attr(doc: Column, platform: str, key: str) -> Column:
     return F.try_element_at(platform_map(doc, platform), F.lit(key))
 

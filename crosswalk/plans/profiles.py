@@ -9,15 +9,17 @@ without posts, instead of one left outer join: adaptive execution can split a
 hot alias (one account may hold a tenth of all posts) on the post side of an
 inner join, but never on the non-preserved side of an outer join. The
 anti-join reads only the distinct post keys, which collapse map-side.
+
+That holds where the flat pairs are the result. A nested view puts all posts of a
+profile in one array, so one task has to gather them, and Spark leaves the join
+before it unsplit too. Use the flat pairs, or the sums in
+:mod:`crosswalk.plans.embedding`, where an account may grow beyond one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crosswalk.schemas import ACTIVITY, ACTIVITY_FIELDS, ATTRS
 from crosswalk.sources.tables import read_table
@@ -92,18 +94,12 @@ def platform_user_view(profiles: DataFrame, posts: DataFrame, platform: str, nam
     return pairs.groupBy(*ATTRS).agg(F.array_sort(F.collect_list(activity_struct(names))).alias("activities"))
 
 
-COMMON_ACTIVITIES = T.ArrayType(ACTIVITY)
+def union_platforms(profiles: DataFrame, posts: DataFrame, platforms: list[str]) -> DataFrame:
+    """The nested views of the given platforms in one table, with common activity field names.
 
-
-def union_platforms(profiles: DataFrame, posts: DataFrame, names_by_platform: dict) -> DataFrame:
-    """All five per-platform views stacked, activity fields renamed by position to the common names."""
-    parts = [
-        platform_user_view(profiles, posts, p, names).select(
-            F.lit(p).alias("platform"), *ATTRS, F.col("activities").cast(COMMON_ACTIVITIES).alias("activities")
-        )
-        for p, names in names_by_platform.items()
-    ]
-    return reduce(DataFrame.unionAll, parts)
+    Field names differ between platforms but not their order, so all are joined and nested together.
+    """
+    return nest_activities(profiles.where(F.col("platform").isin(platforms)), posts)
 
 
 def post_text(activities: Column) -> Column:
@@ -196,7 +192,7 @@ def platform_user_views(spark: SparkSession, base_dir: str) -> dict[str, DataFra
 def run_union_platforms(spark, base_dir):
     profiles, posts = _inputs(spark, base_dir)
     names = platform_field_names(read_table(spark, base_dir, "platforms"))
-    return union_platforms(profiles, posts, names)
+    return union_platforms(profiles, posts, list(names))
 
 
 def run_join_post_text(spark, base_dir):

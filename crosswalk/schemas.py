@@ -173,6 +173,15 @@ PLATFORM_RECORD = T.StructType(
     ]
 )
 
+PROFILE_LOADS = T.StructType(
+    [
+        T.StructField("load_no", T.IntegerType()),
+        T.StructField("person_id", T.LongType()),
+        T.StructField("platform", T.StringType()),
+        *DIMENSION.fields,
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "people": PEOPLE,
     "platforms": PLATFORM_TABLE,
@@ -182,6 +191,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "platform_posts": PLATFORM_POSTS,
     "profile_vectors": PROFILE_VECTORS,
     "insert_batches": INSERT_BATCHES,
+    "profile_loads": PROFILE_LOADS,
 }
 
 
