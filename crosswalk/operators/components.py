@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from crosswalk.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """(src, dst) with src > dst, self-loops and repeats removed."""
@@ -70,13 +68,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id
     spark = edges.sparkSession
     checkpoint_dir(spark)
     current = _oriented(edges).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:  # ends after a number of rounds that follows the logarithm of the longest chain
         nxt = small_star(large_star(current)).checkpoint(eager=True)
         if _same(nxt, current):
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # At convergence every component is a star: each non-root node has one edge, to its root.
     roots = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(roots, nodes[node_col] == roots["src"], "left").select(

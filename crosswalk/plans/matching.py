@@ -142,9 +142,19 @@ def master_records_within_distance(vectors: DataFrame, max_distance: float = 0.3
     return _score(out)
 
 
-def confidence_summary(master: DataFrame) -> DataFrame:
+def score_winners(winners: DataFrame, key: str) -> DataFrame:
+    """Platform count, distances and confidence tier of each key's winners (one per platform)."""
+    grouped = winners.groupBy(key).agg(
+        F.count(F.lit(1)).alias("platform_count"),
+        F.min("distance").alias("best_match_distance"),
+        F.avg("distance").alias("avg_match_distance"),
+    )
+    return _score(grouped)
+
+
+def confidence_summary(scored: DataFrame) -> DataFrame:
     """Number of master records per confidence tier and platform count."""
-    return master.groupBy("confidence_score", "platform_count").agg(F.count(F.lit(1)).alias("master_records"))
+    return scored.groupBy("confidence_score", "platform_count").agg(F.count(F.lit(1)).alias("master_records"))
 
 
 # One-probe lookups -------------------------------------------------------
@@ -267,12 +277,7 @@ def closest_matches_all(vectors: DataFrame, k: int = LOOKUP_K) -> DataFrame:
 def master_records_top5(vectors: DataFrame, k: int = MASTER_RECORD_K) -> DataFrame:
     """Every record scored as its own probe with the k-nearest cut of the single master record."""
     w = _first_candidate_per_platform(nearest_k_all(vectors, k))
-    out = w.groupBy("probe_record_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("platform_count"),
-        F.min("distance").alias("best_match_distance"),
-        F.avg("distance").alias("avg_match_distance"),
-    )
-    return _score(out.withColumnRenamed("probe_record_id", "record_id"))
+    return score_winners(w, "probe_record_id").withColumnRenamed("probe_record_id", "record_id")
 
 
 def nearest_on_other_platforms(vectors: DataFrame) -> DataFrame:
@@ -396,13 +401,7 @@ def approximate_best_per_anchor(vectors: DataFrame, probes: int | None = None) -
 
 def approximate_master_records(vectors: DataFrame, probes: int | None = None) -> DataFrame:
     """Scored master records from the winners an inverted-file search finds, without platform_records."""
-    w = approximate_best_per_anchor(vectors, probes)
-    out = w.groupBy("master_id").agg(
-        F.count(F.lit(1)).alias("platform_count"),
-        F.min("distance").alias("best_match_distance"),
-        F.avg("distance").alias("avg_match_distance"),
-    )
-    return _score(out)
+    return score_winners(approximate_best_per_anchor(vectors, probes), "master_id")
 
 
 def blocking_recall(vectors: DataFrame, probes: int | None = None) -> DataFrame:
@@ -455,7 +454,7 @@ def run_master_records_within_distance(spark, base_dir, max_distance: float = 0.
 
 
 def run_confidence_summary(spark, base_dir):
-    return confidence_summary(master_records(_vectors(spark, base_dir)))
+    return confidence_summary(score_winners(best_per_anchor(_vectors(spark, base_dir)), "master_id"))
 
 
 def run_record_fingerprint(spark, base_dir):
