@@ -8,7 +8,8 @@ until the prefixes are 50 bytes long. Three things keep it small:
 
 * The first ranking looks at a sample. Every 50-byte window is represented by the
   16 bytes in it with the smallest hash, which are the same 16 bytes wherever the
-  window occurs. Neighbouring windows mostly share them and form a run.
+  window occurs. Neighbouring windows mostly share them and form a run
+  of at most 51 windows, so that its first and last window hold all its bytes.
 * Runs whose 16 bytes occur in one document only are left out. A bit table
   (``Sieve``) tells which ones to look at again, so they never leave their task.
   Its size is bounded; when it is too full, more runs than needed are compared.
@@ -86,6 +87,9 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         windows = np.diff(np.append(first, len(least)))
         keep = whole[first]
         first, windows = first[keep], windows[keep]
+        parts = -(-windows // (LENGTH + 1))
+        before = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * (LENGTH + 1)
+        first, windows = np.repeat(first, parts) + before, np.minimum(np.repeat(windows, parts) - before, LENGTH + 1)
         yield block, first, windows, least[first], row[first], first + a - starts[row[first]]
 
 

@@ -51,6 +51,14 @@ def test_passages_cut_at_any_place(frame):
     assert found == expected(rows)
 
 
+def test_rows_that_differ_in_the_middle_only(frame):
+    table = lambda *cells: "".join("\0" * 16 + c * 9 for c in cells)
+    rows = [(1, table(*"abcde")), (2, table(*"abxde")), (3, table(*"abcdefghijk")), (4, table(*"abcdeyghijk")), (5, table(*"abcdefghijk"))]
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["removed"]] for r in substrings.remove_repeats(frame(rows)).collect()}
+    assert found == expected(rows)
+    assert found[2] == [(0, 66), (75, 125)]
+
+
 def test_repeated_and_null_keys(frame):
     rows = [(1, "x" * 80), (1, "x" * 80), (None, "x" * 80), (2, "x" * 80), (2, "x" * 80)]
     found = substrings.remove_repeats(frame(rows)).collect()
