@@ -52,12 +52,15 @@ class WordEncoder:
     The tokenizer never joins anything across white space, nor a letter with a
     full stop or comma that ends a word, so a text's ids are its words' ids in a
     row. A word of nothing but Latin letters is one unit to the tokenizer and goes
-    to its model directly. Texts with a special token's string are encoded whole.
+    to its model directly. Texts with a special token's string are encoded whole,
+    and so are those with a capital before a combining mark: the tokenizer composes
+    characters before it lowers them, and some marks compose with small letters only.
     """
 
     SPECIAL = "<|endoftext|>"
     _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
     _END = f"([{_LETTERS}])([.,])([ \\n])"
+    _WHOLE = r"<\||[A-Z]\p{M}"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -85,7 +88,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[memoryview]:
         """The ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self._WHOLE).to_numpy(zero_copy_only=False)
         other = pc.if_else(pa.array(whole), "", texts)
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(other), self._END, r"\1 \2\3"))
         coded = split.flatten().dictionary_encode()

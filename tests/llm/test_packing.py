@@ -58,6 +58,7 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer, texts):
     odd = [  # made up for the test
         "", " \n", "It's DON'T I'll.", "a.b, c,d ... x., !!'s 's. 'S", "é. ñ, ≠ a̸.", "ΟΔΟΣ. İstanbul ß ﬁ x y, z.",
         "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|>", "漢字, かな. 123 4a5.", "tab\tx.\r\ny,\x0bz\x0c\x1c\x85w", "a\x00b. ﻿c", "ÀÉ. ÷× ªº. µ, ß. Ÿ, ŉ.", "  lead. ", "😀. x😀, ",
+        "J\u030c H\u0331 T\u0308 W\u030a Y\u030a", "Al-H\u0331alil, j\u030c.", "J\u0323\u030c E\u0301 e\u0301",
     ]
     every = [*odd, None, *list(texts.values())[:300]]
     for text, ids in zip(every, encoder.encode(pa.array(every)), strict=True):
