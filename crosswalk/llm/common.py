@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (raw[ends[0] : ends[-1]], ends - ends[0]) if len(ends) else (raw[:0], np.zeros(1, np.int64))
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts in one array, and where each text's words start (one entry more than texts); null has none.
+
+    Words are what ASCII white space separates.
+    """
+    lists = pc.split_pattern_regex(texts.fill_null("") if texts.null_count else texts, r"[\t-\r ]+")
+    words, ends = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+    full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    return words.filter(pa.array(full)), np.concatenate([[0], np.cumsum(full)])[ends - ends[0]]
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``size`` bytes of text, or of one row where a text is longer."""
+    starts = text_bytes(batch.column(column))[1]
+    a = 0
+    while a < len(batch):
+        b = max(a + 1, int(np.searchsorted(starts, starts[a] + size, side="right")) - 1)
+        yield batch.slice(a, b - a)
+        a = b
+
+
 def numbered(df: DataFrame, group: list[str], order: list[str], out: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, never sorting a whole group in one task.
 
