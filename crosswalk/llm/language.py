@@ -101,6 +101,8 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language of each text, and its share of all corrected hits (0 without any)."""
+        # A text too short for an n-gram gets the spaces that would be around it in a longer one.
+        texts = pc.if_else(pc.less(pc.binary_length(texts), N), pc.binary_join_element_wise("", texts, "", " "), texts)
         total, hits = self.counts(texts)
         real = np.maximum(0, (hits - total[:, None] * self.chance) / (1 - self.chance))
         best, every = real.argmax(axis=1), real.sum(axis=1)
