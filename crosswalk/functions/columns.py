@@ -10,6 +10,8 @@ and the parse runs once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ from pyspark.sql import functions as F
 def pin(df: DataFrame, **named: Column) -> DataFrame:
     """``df`` with the named expressions added as columns that are evaluated once per row."""
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in named.items()]))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` mentions it, also inside other lambdas."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))

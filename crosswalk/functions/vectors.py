@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosswalk.functions.columns import let
+
 
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -47,8 +49,8 @@ def norm(a: Column) -> Column:
 
 def scaled(a: Column) -> Column:
     """The array divided by its largest absolute value, so that no square overflows or vanishes."""
-    most = F.array_max(F.transform(a, F.abs))
-    return F.transform(a, lambda x: F.try_divide(x, most))
+    most = F.greatest(F.array_max(a), -F.array_min(a))
+    return let(most, lambda m: F.transform(a, lambda x: F.try_divide(x, m)))
 
 
 def cosine_distance(a: Column, b: Column) -> Column:
@@ -58,12 +60,11 @@ def cosine_distance(a: Column, b: Column) -> Column:
     Used where one side is a single probe; bulk all-pairs work goes through
     the tiled kernel in :mod:`crosswalk.operators.similarity`.
     """
-    x, y = scaled(a), scaled(b)
-    checked = F.when(
+    sides = F.when(
         F.size(a) != F.size(b), F.raise_error(F.lit("vectors differ in length"))
-    ).otherwise(F.try_divide(dot(x, y), norm(x) * norm(y)))
-    d = F.lit(1.0) - checked
-    return F.when(d < 0, F.lit(0.0)).otherwise(d)
+    ).otherwise(F.struct(scaled(a).alias("x"), scaled(b).alias("y")))
+    cosine = let(sides, lambda s: F.try_divide(dot(s["x"], s["y"]), norm(s["x"]) * norm(s["y"])))
+    return let(F.lit(1.0) - cosine, lambda d: F.when(d < 0, F.lit(0.0)).otherwise(d))
 
 
 def tie_distance(distance: Column) -> Column:
