@@ -257,11 +257,13 @@ def nearest_k(
     anchor_cols: list[str],
     record_cols: list[str],
     order_cols: list[str],
-    k: int,
+    k: int | str,
     plan: TilePlan,
 ) -> DataFrame:
     """The k nearest records of every anchor row, in (rounded distance, platform, order_cols) order.
 
+    ``k`` is a number, or the one of ``anchor_cols`` that holds each anchor's own number.
+
     Each tile keeps its own k best per anchor; a window with a group limit then
     merges the tiles, so at most ``k * b_blocks`` rows per anchor reach the
     shuffle. Returns ``anchor_cols``, ``platform``, ``record_cols``,
@@ -281,12 +283,17 @@ def nearest_k(
             return _empty(out)
         rec = _sorted_records(rec, order_cols)
         x = _matrix(rec["r_vec"])
+        anc = anc.sort_values(k).reset_index(drop=True) if isinstance(k, str) else anc
+        wanted = anc[k].to_numpy() if isinstance(k, str) else np.full(len(anc), k)
         q_all = _matrix(anc["q_vec"])
-        kk = min(k, len(rec))
         step = max(1, CHUNK_CELLS // len(rec))
+        # Anchors of one chunk have the same k.
+        ends = np.flatnonzero(np.diff(wanted, append=wanted[-1] + 1)) + 1
+        chunks = [(lo, min(lo + step, b)) for a, b in zip(np.r_[0, ends[:-1]], ends) for lo in range(a, b, step)]
         pieces = []
-        for lo in range(0, len(anc), step):
-            q = q_all[lo: lo + step]
+        for lo, hi in chunks:
+            q = q_all[lo:hi]
+            kk = min(int(wanted[lo]), len(rec))
             d = _distances(q, x)
             tie = np.round(d, 9)
             if kk < tie.shape[1]:
@@ -300,7 +307,7 @@ def nearest_k(
             first = np.searchsorted(rows, np.arange(len(q)))
             keep = (np.arange(len(rows)) - first[rows]) < kk
             rows, cols = rows[keep], cols[keep]
-            part = {c: anc[c].to_numpy()[lo: lo + step][rows] for c in anchor_cols}
+            part = {c: anc[c].to_numpy()[lo:hi][rows] for c in anchor_cols}
             part["platform"] = rec["platform"].to_numpy()[cols]
             part["tie"] = tie[rows, cols]
             for c in record_cols:
@@ -315,7 +322,7 @@ def nearest_k(
         kernel, out
     )
     w = Window.partitionBy(*anchor_cols).orderBy("tie", "platform", *order_cols)
-    ranked = cands.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+    ranked = cands.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= (F.col(k) if isinstance(k, str) else k))
     return ranked.drop("tie")
 
 

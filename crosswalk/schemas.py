@@ -182,6 +182,22 @@ PROFILE_LOADS = T.StructType(
     ]
 )
 
+RECORD_OWNERS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("person_id", T.LongType()),
+    ]
+)
+
+LOOKUP_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("pattern", T.StringType()),
+        T.StructField("top_k", T.IntegerType()),
+        T.StructField("max_distance", T.DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "people": PEOPLE,
     "platforms": PLATFORM_TABLE,
@@ -192,6 +208,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "profile_vectors": PROFILE_VECTORS,
     "insert_batches": INSERT_BATCHES,
     "profile_loads": PROFILE_LOADS,
+    "record_owners": RECORD_OWNERS,
+    "lookup_requests": LOOKUP_REQUESTS,
 }
 
 

@@ -76,6 +76,16 @@ def replace_platform_tables(rows: DataFrame, kind: str, platforms: Iterable[str]
         spark.createDataFrame([], KINDS[kind]).write.parquet(table_path(spark, name, out_dir))
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet rows under a folder that earlier runs may have written to, or none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_once(rows: DataFrame, kind: str, key: list[str], out_dir: str | None = None, among: Column | None = None) -> None:
     """Append rows to the tables their ``table_name`` names, leaving out rows whose ``key`` is stored already.
 

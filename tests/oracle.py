@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "people", "platforms", "profile_payloads", "post_payloads", "platform_profiles",
-    "platform_posts", "profile_vectors", "insert_batches", "profile_loads", "record_owners",
+    "platform_posts", "profile_vectors", "insert_batches", "profile_loads", "record_owners", "lookup_requests",
 )
 
 
