@@ -85,3 +85,36 @@ FROM v x JOIN v y ON x.person_id = y.person_id AND x.platform = y.platform AND x
     AND y.load_no = (SELECT max(load_no) FROM rows r WHERE r.person_id = x.person_id AND r.platform = x.platform AND r.load_no < x.load_no)
 WHERE x.e.v IS DISTINCT FROM y.e.v
 """
+
+SHARED_CONTACTS = f"""
+WITH entity AS (
+    SELECT v.*, coalesce(k.cluster_id, v.record_id) AS cluster_id FROM profile_vectors v LEFT JOIN ({ENTITY_CLUSTERS}) k USING (record_id)
+),
+held AS (
+    SELECT DISTINCT attribute, lower(regexp_replace(value, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS value, cluster_id
+    FROM (SELECT 'email' AS attribute, email AS value, cluster_id FROM entity UNION ALL SELECT 'bio', bio, cluster_id FROM entity)
+),
+counted AS (
+    SELECT *, min(cluster_id) OVER w AS linked_cluster_id, count(*) OVER w AS entities FROM held WHERE value <> ''
+    WINDOW w AS (PARTITION BY attribute, value)
+)
+SELECT attribute, value, cluster_id, linked_cluster_id, entities FROM counted WHERE cluster_id <> linked_cluster_id
+"""
+
+ACCOUNT_TIMELINE = """
+WITH dated AS (
+    SELECT platform, alias, date_trunc('month', date)::DATE AS month,
+        coalesce(likes, 0) + coalesce(shares, 0) + coalesce(comments, 0) AS r
+    FROM platform_posts WHERE date IS NOT NULL
+),
+months AS (
+    SELECT platform, alias, unnest(generate_series(min(month), (SELECT max(month) FROM dated), INTERVAL 1 MONTH))::DATE AS month
+    FROM dated GROUP BY platform, alias
+),
+sums AS (
+    SELECT m.platform, m.alias, m.month, count(d.r) AS posts, coalesce(sum(d.r), 0)::BIGINT AS reactions
+    FROM months m LEFT JOIN dated d USING (platform, alias, month) GROUP BY ALL
+)
+SELECT *, posts - lag(posts) OVER w AS posts_change, reactions - lag(reactions) OVER w AS reactions_change
+FROM sums WINDOW w AS (PARTITION BY platform, alias ORDER BY month)
+"""
