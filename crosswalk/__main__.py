@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from crosswalk.plans import batches, embedding, entities, ingest, matching, pipeline, profiles
+from crosswalk.plans import batches, calibration, catalog, embedding, entities, ingest, lookups, matching, pipeline, profiles
 
-MODULES = (pipeline, matching, ingest, profiles, embedding, batches, entities)
+MODULES = (pipeline, matching, ingest, profiles, embedding, batches, entities, lookups, calibration, catalog)
 
 
 def jobs() -> dict:
