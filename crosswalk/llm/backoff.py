@@ -166,6 +166,11 @@ def score_texts(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     words = spark.read.parquet(f"{model.path}/words").select("word", F.col("n").alias("own_n"))
     n, sums = F.col("n"), new_folder(spark, "scores")
+    total = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+
+    def base(word_n: Column) -> Column:
+        return F.log10((word_n + 1) / F.lit(model.tokens + model.types + 1))
+
     for part in range(parts):
         _release(spark)
         pairs = spark.read.schema("before long, word long, n long, word_n long").parquet(f"{model.path}/pairs/part={part}")
@@ -174,19 +179,22 @@ def score_texts(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
             "before", "word", "word_n", F.log10(_adjusted(n, model.pair_values) / F.col("total")).alias("seen")
         )
         rows = _counted(docs, "texts", part, parts).join(known, ["before", "word"], "left")
-        found = rows.where("seen is not null").select("id", "n", "word_n", F.col("seen").alias("score"))
-        new = rows.where("seen is null").join(words, "word", "left").join(contexts, "before", "left").select(
-            "id", "n", F.coalesce("own_n", F.lit(0)).alias("word_n"),
-            F.log10(F.coalesce("weight", F.lit(1.0)) * model.word_probability(F.coalesce("own_n", F.lit(0)))).alias("score"),
+        # Known pairs are summed up per text at once; only new ones keep their words for the tables of single words.
+        new = F.col("seen").isNull()
+        met = rows.groupBy("id", F.when(new, F.col("before")).alias("before"), F.when(new, F.col("word")).alias("word")).agg(
+            F.sum("n").alias("n_tokens"), F.sum(n * base(F.col("word_n"))).alias("base_score"), F.sum(n * F.col("seen")).alias("score")
         )
-        base = F.log10((F.col("word_n") + 1) / F.lit(model.tokens + model.types + 1))
-        found.unionByName(new).groupBy("id").agg(
-            F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("word_n") > 0, n).otherwise(0)).alias("n_known"),
-            F.sum(n * base).alias("base_score"), F.sum(n * F.col("score")).alias("score"),
-        ).write.parquet(f"{sums}/part={part}")
+        met.write.parquet(f"{sums}/met/part={part}")
+        met = spark.read.parquet(f"{sums}/met/part={part}")
+        n_tokens, own = F.col("n_tokens"), F.coalesce("own_n", F.lit(0))
+        fallen = met.where("before is not null").join(words, "word", "left").join(contexts, "before", "left").select(
+            "id", "n_tokens", F.when(own > 0, n_tokens).otherwise(0).alias("n_known"), (n_tokens * base(own)).alias("base_score"),
+            (n_tokens * F.log10(F.coalesce("weight", F.lit(1.0)) * model.word_probability(own))).alias("score"),
+        )
+        found = met.where("before is null").select("id", "n_tokens", n_tokens.alias("n_known"), "base_score", "score")
+        found.unionByName(fallen).groupBy("id").agg(*total).write.parquet(f"{sums}/texts/part={part}")
     _release(spark)
-    total = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return spark.read.parquet(sums).groupBy(F.col("id").alias(key)).agg(*total)
+    return spark.read.parquet(f"{sums}/texts").groupBy(F.col("id").alias(key)).agg(*total)
 
 
 def _part(spark: SparkSession, model: BackoffModel, part: int) -> DataFrame:
