@@ -18,8 +18,9 @@ huge nested loop. This module splits the work into tiles instead:
 
 Tile sizes come from a count of the records and the bytes of a vector. A shuffle
 partition holds many tiles, one of them in memory at a time, so the number of
-partitions follows the cluster and not the number of tiles. Blocks are assigned by
-hashing row content, so a heavy key cannot pile into one tile.
+partitions follows the cluster and not the number of tiles. Where the copied rows would
+make partitions too large, the anchors go in several waves with a shuffle each. Blocks are
+assigned by hashing row content, so a heavy key cannot pile into one tile.
 """
 
 from __future__ import annotations
@@ -34,14 +35,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosswalk.session import ship_package
+from crosswalk.sources.tables import union_all
 
 # Most bytes of one side of a tile, and what a row takes besides its vector.
-SIDE_BYTES = 32_000_000
+SIDE_BYTES = 64_000_000
 ROW_BYTES = 256
 # Most pairs in a tile that returns every pair.
 MOST_PAIRS = 1_000_000
-# Partitions per core, so that uneven tiles even out.
+# Partitions per core, so that uneven tiles even out, and most bytes of copied rows in one.
 PARTITIONS_PER_CORE = 4
+PARTITION_BYTES = 512_000_000
 # Upper bound on the doubles of one distance chunk held by a Python worker (about 32 MB).
 CHUNK_CELLS = 4_000_000
 
@@ -51,6 +54,7 @@ class TilePlan:
     a_blocks: int
     b_blocks: int
     partitions: int
+    waves: int = 1
 
     @property
     def tiles(self) -> int:
@@ -78,7 +82,9 @@ def plan_tiles(n_anchors: int, n_records: int, parallelism: int, dim: int = 64,
             a += 1
         else:
             b += 1
-    return TilePlan(a, b, min(a * b, PARTITIONS_PER_CORE * parallelism))
+    copied = (n_anchors * b + n_records * a) * (8 * dim + ROW_BYTES)
+    partitions = min(a * b, PARTITIONS_PER_CORE * parallelism)
+    return TilePlan(a, b, partitions, min(a, max(1, math.ceil(copied / (partitions * PARTITION_BYTES)))))
 
 
 def vector_stats(records: DataFrame, vector: str = "embedding") -> tuple[int, int | None]:
@@ -97,8 +103,10 @@ def _block(cols: list[Column], blocks: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(blocks)).cast("int")
 
 
-def _tiled(anchors: DataFrame, records: DataFrame, plan: TilePlan, anchor_hash: list[str], record_hash: list[str]):
-    """Copy each side across the other's blocks and partition both by tile.
+def _score_tiles(
+    anchors: DataFrame, records: DataFrame, plan: TilePlan, anchor_hash: list[str], record_hash: list[str], kernel, out: T.StructType
+) -> DataFrame:
+    """Copy each side across the other's blocks, partition both by tile, and run ``kernel`` on every tile.
 
     Each side's vector gets its own column name (``q_vec`` and ``r_vec``):
     when both sides come from one scan they would otherwise share one
@@ -112,12 +120,14 @@ def _tiled(anchors: DataFrame, records: DataFrame, plan: TilePlan, anchor_hash:
     a = anchors.withColumn("a_blk", _block([F.col(c) for c in anchor_hash], plan.a_blocks)).withColumn(
         "b_blk", F.explode(F.sequence(F.lit(0), F.lit(plan.b_blocks - 1)))
     )
-    r = records.withColumn("b_blk", _block([F.col(c) for c in record_hash], plan.b_blocks)).withColumn(
-        "a_blk", F.explode(F.sequence(F.lit(0), F.lit(plan.a_blocks - 1)))
-    )
-    a = a.repartition(plan.partitions, "a_blk", "b_blk")
-    r = r.repartition(plan.partitions, "a_blk", "b_blk")
-    return a.groupBy("a_blk", "b_blk").cogroup(r.groupBy("a_blk", "b_blk"))
+    r = records.withColumn("b_blk", _block([F.col(c) for c in record_hash], plan.b_blocks))
+    tile, scored = ["a_blk", "b_blk"], []
+    for wave in range(plan.waves):
+        some = a.where(F.col("a_blk") % plan.waves == wave) if plan.waves > 1 else a
+        copies = r.withColumn("a_blk", F.explode(F.sequence(F.lit(wave), F.lit(plan.a_blocks - 1), F.lit(plan.waves))))
+        some, copies = some.repartition(plan.partitions, *tile), copies.repartition(plan.partitions, *tile)
+        scored.append(some.groupBy(*tile).cogroup(copies.groupBy(*tile)).applyInPandas(kernel, out))
+    return union_all(scored)
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -209,9 +219,7 @@ def nearest_per_platform(
     anchors = anchors.select(*anchor_cols, "embedding")
     records = records.select("platform", *record_cols, "embedding")
     kernel, out = _nearest_kernel(anchors, records, anchor_cols, record_cols, order_cols)
-    return _tiled(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"]).applyInPandas(
-        kernel, out
-    )
+    return _score_tiles(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"], kernel, out)
 
 
 def nearest_per_platform_in_groups(
@@ -318,9 +326,7 @@ def nearest_k(
 
     anchors = anchors.select(*anchor_cols, "embedding")
     records = records.select("platform", *[c for c in record_cols if c != "platform"], "embedding")
-    cands = _tiled(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"]).applyInPandas(
-        kernel, out
-    )
+    cands = _score_tiles(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"], kernel, out)
     w = Window.partitionBy(*anchor_cols).orderBy("tie", "platform", *order_cols)
     ranked = cands.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= (F.col(k) if isinstance(k, str) else k))
     return ranked.drop("tie")
@@ -362,6 +368,4 @@ def all_distances(
 
     anchors = anchors.select(*anchor_cols, "embedding")
     records = records.select("platform", *[c for c in record_cols if c != "platform"], "embedding")
-    return _tiled(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"]).applyInPandas(
-        kernel, out
-    )
+    return _score_tiles(anchors, records, plan, anchor_cols + ["embedding"], record_cols + ["embedding"], kernel, out)

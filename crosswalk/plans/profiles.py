@@ -28,12 +28,15 @@ PROFILE_KEY = ["platform", *ATTRS]
 POST_COLUMNS = ["post", "likes", "shares", "comments", "date"]
 
 
-def join_profile_activity(profiles: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every (profile row, post) pair on equal platform and alias, plus each post-less profile row with NULL post columns."""
+def join_profile_activity(profiles: DataFrame, posts: DataFrame, with_posts: DataFrame | None = None) -> DataFrame:
+    """Every (profile row, post) pair on equal platform and alias, plus each post-less profile row with NULL post columns.
+
+    ``with_posts`` has the platform and alias of all accounts with posts, where the caller knows them already.
+    """
     prof = profiles.select(*PROFILE_KEY)
     p = posts.select("platform", "alias", *POST_COLUMNS)
     matched = prof.join(p, ["platform", "alias"], "inner")
-    post_keys = posts.select("platform", "alias").distinct()
+    post_keys = with_posts if with_posts is not None else posts.select("platform", "alias").distinct()
     unmatched = prof.join(post_keys, ["platform", "alias"], "left_anti").select(
         *PROFILE_KEY, *[F.lit(None).cast(ACTIVITY[c].dataType).alias(c) for c in POST_COLUMNS]
     )

@@ -64,8 +64,11 @@ def replace_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataF
 
 
 def replace_platform_tables(rows: DataFrame, kind: str, platforms: Iterable[str], out_dir: str | None = None) -> None:
-    """Replace the dimension or fact tables of all platforms with one write; a platform without rows gets an empty table."""
-    spark, columns = rows.sparkSession, KINDS[kind].names
+    """Replace the dimension or fact tables of all platforms with one write; a platform without rows gets an empty table.
+
+    Rows keep the id of their person or payload where they have one, so that streams into the same tables know them.
+    """
+    spark, columns = rows.sparkSession, [*KINDS[kind].names, *[c for c in ("person_id", "payload_id") if c in rows.columns]]
     path = f"{(out_dir or output_dir(spark)).rstrip('/')}/{kind}"
     named = rows.where(F.col("platform").isin(list(platforms))).select(
         *columns, F.concat(F.lower("platform"), F.lit(f"_{kind}")).alias("table_name")
@@ -122,10 +125,11 @@ def read_output(spark: SparkSession, name: str, schema: T.StructType | None = No
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """Rows without a version, and each person's rows of the highest version."""
-    last = F.max("version").over(Window.partitionBy("person_id"))
-    loaded, streamed = rows.where("version is null"), rows.where("version is not null")
-    return loaded.unionByName(streamed.withColumn("_last", last).where("version = _last").drop("_last"))
+    """Each person's rows of the highest version, rows that were loaded as a whole being the lowest; rows without a person all stay."""
+    version = F.coalesce("version", F.lit(-1))
+    last = F.max(version).over(Window.partitionBy("person_id"))
+    known = rows.where("person_id is not null").withColumn("_last", last).where(version == F.col("_last")).drop("_last")
+    return rows.where("person_id is null").unionByName(known)
 
 
 def register_tables(spark: SparkSession, names: Iterable[str], out_dir: str | None = None) -> None:

@@ -193,6 +193,8 @@ def _random_records(n, dim, seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_tiled_kernel_matches_brute_force(spark, monkeypatch, seed):
     monkeypatch.setattr(sim, "SIDE_BYTES", 7 * (8 * 6 + sim.ROW_BYTES))  # seven rows to a side
+    if seed == 2:
+        monkeypatch.setattr(sim, "PARTITION_BYTES", 1_000)  # several waves
     rows = _random_records(60, 6, seed)
     got = {(r.master_id, r.platform): (r.record_id, r.distance) for r in matching.best_per_anchor_platform(_vectors(spark, rows)).collect()}
     mids = {r.record_id: r.master_id for r in matching.record_fingerprint(_vectors(spark, rows)).collect()}

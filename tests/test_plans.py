@@ -2,6 +2,7 @@
 
 from oracle import data_dir
 
+from crosswalk.operators import similarity as sim
 from crosswalk.plans import batches, embedding, ingest, matching, pipeline
 from crosswalk.sources.tables import read_table
 
@@ -42,3 +43,18 @@ def test_probe_lookup_does_not_shuffle_records(spark):
     p = _plan(matching.run_vector_search(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in p
     assert "Exchange hashpartitioning" not in p
+
+
+def test_embeddings_read_posts_twice(spark):
+    """Once for the sums per account, which the plan of the result finds stored, and once for the arrays of posts."""
+    folder = data_dir("sf0.001")
+    profiles, posts = read_table(spark, folder, "platform_profiles"), read_table(spark, folder, "platform_posts")
+    scans = [_plan(df).count("platform_posts.parquet") for df in (embedding.account_terms(posts), embedding.profile_embeddings(profiles, posts))]
+    assert scans == [1, 1]
+
+
+def test_shuffle_partitions_stay_small_at_100_million_records():
+    n, dim = 100_000_000, 64
+    plan = sim.plan_tiles(n, n, parallelism=1000, dim=dim)
+    copied = n * (plan.a_blocks + plan.b_blocks) * (8 * dim + sim.ROW_BYTES)
+    assert copied / plan.waves / plan.partitions < 1e9 and plan.waves <= plan.a_blocks
