@@ -7,6 +7,8 @@ are left, with their places in the sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,20 @@ from crosswalk.llm.packing import pack_documents
 from crosswalk.llm.simhash import drop_near_copies
 
 
+def _filtered(docs: DataFrame, used: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``keep`` leaves, with all their columns as they were.
+
+    ``keep`` adds columns of its own. Meanwhile those it doesn't use have other names, so none is replaced.
+    """
+    names = {c: c if c in used else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    left = keep(docs.toDF(*names.values()))
+    return left.select(*[F.col(other).alias(c) for c, other in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without letters."""
     filters = fit_languages(docs.where(training_part()))
-    found = identify_languages(docs, filters)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return _filtered(docs, ["doc_id", "text"], lambda d: identify_languages(d, filters).where(F.col("lang_pred") != UNDETERMINED))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +48,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain ten words in a row of a benchmark item, or a whole shorter item."""
-    return find_leaks(docs, read_benchmark(spark, folder)).where("n_hit = 0").select(docs.columns)
+    benchmark = read_benchmark(spark, folder)
+    return _filtered(docs, ["doc_id", "text"], lambda d: find_leaks(d, benchmark).where("n_hit = 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
