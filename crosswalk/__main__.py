@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from crosswalk.plans import batches, calibration, catalog, embedding, entities, ingest, lookups, matching, pipeline, profiles
+from crosswalk.plans import batches, calibration, catalog, embedding, entities, ingest, lookups, matching, ownership, pipeline, profiles, refresh
 
-MODULES = (pipeline, matching, ingest, profiles, embedding, batches, entities, lookups, calibration, catalog)
+MODULES = (pipeline, matching, ingest, profiles, embedding, batches, entities, lookups, calibration, ownership, refresh, catalog)
 
 
 def jobs() -> dict:

@@ -44,8 +44,10 @@ WITH {_unified('platform_profiles', 'platform_posts')}
 SELECT platform, alias, bio, email, region, city, activities, embedding FROM emb
 """
 
-PROFILES_TO_MASTER_RECORDS = f"""
-WITH {_unified('platform_profiles', 'platform_posts')},
+def _master_records_of(profiles: str) -> str:
+    """Master records of every fingerprint among the profiles of a relation."""
+    return f"""
+WITH {_unified(profiles, 'platform_posts')},
 valid AS (
     SELECT *, md5(coalesce(alias, '') || coalesce(bio, '') || coalesce(email, '')
                   || coalesce(region, '') || coalesce(city, '')) AS master_id
@@ -73,6 +75,10 @@ grouped AS (
 SELECT *, {_tier('platform_count', 'avg_match_distance')} AS confidence_score FROM grouped
 """
 
+
+PROFILES_TO_MASTER_RECORDS = _master_records_of("platform_profiles")
+REFRESH_MASTER_RECORDS = _master_records_of("(SELECT * FROM profile_loads WHERE load_no = (SELECT max(load_no) FROM profile_loads))")
+
 PAYLOADS_TO_MASTER = f"""
 WITH {POST_ROWS_CTE},
 {_unified('profile_rows', 'post_rows')},

@@ -88,14 +88,17 @@ def best_per_anchor(vectors: DataFrame, id_col: str = "record_id", ties: list[st
     return sim.reduce_nearest(pairs, ["master_id"], list(ties), [id_col])
 
 
-def nearest_between(anchors: DataFrame, records: DataFrame) -> DataFrame:
-    """Winner per master_id and platform among ``records`` only, for the vectors of ``anchors``; tiles are not yet reduced.
+def nearest_between(
+    anchors: DataFrame, records: DataFrame, anchor_cols: list[str] | None = None, id_col: str = "record_id", ties: list[str] = RECORD_TIES
+) -> DataFrame:
+    """Winner per anchor and platform among ``records`` only; tiles are not yet reduced.
 
-    ``anchors`` has master_id and embedding. Returns the columns :func:`crosswalk.operators.similarity.reduce_nearest` takes.
+    ``anchors`` has ``anchor_cols`` (master_id by default) and embedding. Returns the columns
+    :func:`crosswalk.operators.similarity.reduce_nearest` takes.
     """
     (n_anchors, _), (n_records, dim) = sim.vector_stats(anchors), sim.vector_stats(records)
     plan = sim.plan_tiles(n_anchors, n_records, parallelism(records.sparkSession), dim or 1)
-    return sim.nearest_per_platform(anchors, records, ["master_id"], RECORD_TIES, RECORD_TIES, plan)
+    return sim.nearest_per_platform(anchors, records, anchor_cols or ["master_id"], list(dict.fromkeys([id_col, *ties])), list(ties), plan)
 
 
 def best_per_anchor_platform(vectors: DataFrame) -> DataFrame:
