@@ -14,8 +14,10 @@ until the prefixes are 50 bytes long. Three things keep it small:
   (``Sieve``) tells which ones to look at again, so they never leave their task.
   Its size is bounded; when it is too full, more runs than needed are compared.
 * Equal runs are merged before the shuffle, so a passage in very many documents
-  stays small. The last ranking pairs the ranks of 25 bytes at offset 25, inside
-  the task that has all runs with the same 16 bytes.
+  stays small. Where all runs with the same 16 bytes are equal, as inside a copied
+  passage, the first and last document that have them tell enough, and no bytes are
+  sent. The last ranking pairs the ranks of 25 bytes at offset 25, inside the task
+  that has all differing runs with the same 16 bytes.
 """
 
 from __future__ import annotations
@@ -107,19 +109,22 @@ def _strings(block: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.Array
 
 
 def _sampled_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranks of each document's runs."""
+    """The ranks of the runs in each block of text, with the number of texts in the block that have them."""
     for batch in batches:
-        ids = batch.column("id").to_numpy()
         for _, _, _, rank, row, _ in _runs(batch.column("text")):
-            pairs = np.unique(np.stack([ids[row], rank.view(np.int64)]), axis=1)
-            yield pa.RecordBatch.from_pydict({"id": pairs[0], "rank": pairs[1]})
+            order = np.argsort(rank, kind="stable")  # rows stay in order within a rank
+            rank, row = rank[order], row[order]
+            new = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]])) if len(rank) else order
+            first = np.concatenate([[True], (rank[1:] != rank[:-1]) | (row[1:] != row[:-1])]) if len(rank) else order
+            texts = np.add.reduceat(first.astype(np.int64), new) if len(rank) else order
+            yield pa.RecordBatch.from_pydict({"rank": rank[new].view(np.int64), "texts": texts})
 
 
-def _shared_runs(batches: Iterator[pa.RecordBatch], shared: Sieve, wanted: Sieve | None) -> Iterator[pa.RecordBatch]:
-    """Runs whose rank several documents may have.
+def _shared_runs(batches: Iterator[pa.RecordBatch], shared: Sieve, wanted: Sieve | None = None, texts: bool = False) -> Iterator[pa.RecordBatch]:
+    """Runs whose rank ``shared`` holds.
 
-    Without ``wanted``, each different run once with its bytes and the smallest and
-    largest id that has it; with it, every place of the runs it holds.
+    Without ``wanted``, each different run once with the smallest and largest id that
+    has it, and its bytes if ``texts``; with it, every place of the runs it holds.
     """
     for batch in batches:
         ids = batch.column("id").to_numpy()
@@ -134,8 +139,8 @@ def _shared_runs(batches: Iterator[pa.RecordBatch], shared: Sieve, wanted: Sieve
                 order = np.lexsort((doc, run))
                 new = np.flatnonzero(np.concatenate([[True], run[order][1:] != run[order][:-1]]))
                 one, last = order[new], order[np.append(new[1:], len(order)) - 1]
-                text = _strings(block, first[one], windows[one] + LENGTH - 1)
-                yield pa.RecordBatch.from_pydict({"rank": rank[one].view(np.int64), "run": run[one].view(np.int64), "text": text, "low": doc[one], "high": doc[last]})
+                columns = {"rank": rank[one].view(np.int64), "run": run[one].view(np.int64), "low": doc[one], "high": doc[last]}
+                yield pa.RecordBatch.from_pydict(columns | ({"text": _strings(block, first[one], windows[one] + LENGTH - 1)} if texts else {}))
 
 
 def _earlier_windows(runs: pa.Table) -> pa.RecordBatch:
@@ -185,12 +190,19 @@ def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeats(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(``id``, ``start``, ``end``) in bytes for text that a row with a smaller key has too; spans may overlap."""
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    ranked = map_batches(docs, _sampled_ranks, "id long, rank long").groupBy("rank").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    ranked = map_batches(docs, _sampled_ranks, "rank long, texts long").groupBy("rank").agg(F.sum("texts").alias("texts"))
     context = df.sparkSession.sparkContext
-    shared = context.broadcast(Sieve(saved(ranked.where("low < high").select("rank")), "rank"))
-    runs = map_batches(docs, lambda b: _shared_runs(b, shared.value, None), "rank long, run long, text binary, low long, high long")
+    shared = context.broadcast(Sieve(saved(ranked.where("texts > 1").select("rank")), "rank"))
+    schema = "rank long, run long, low long, high long"
+    runs = map_batches(docs, lambda b: _shared_runs(b, shared.value), schema).groupBy("rank")
+    runs = runs.agg(F.min("run").alias("run"), F.max("run").alias("other"), F.min("low").alias("low"), F.max("high").alias("high"))
+    runs = saved(runs.where("run != other or low < high"))
+    none = F.array().cast("array<long>")
+    alone = runs.where("run = other").select("run", "low", none.alias("starts"), none.alias("ends"))
+    mixed = context.broadcast(Sieve(runs.where("run != other").select("rank"), "rank"))
+    runs = map_batches(docs, lambda b: _shared_runs(b, mixed.value, texts=True), f"{schema}, text binary")
     runs = runs.repartition("rank").sortWithinPartitions("rank")
-    found = saved(map_batches(runs, _resolved, "run long, low long, starts array<long>, ends array<long>"))
+    found = saved(alone.unionByName(map_batches(runs, _resolved, "run long, low long, starts array<long>, ends array<long>")))
     wanted = context.broadcast(Sieve(found, "run"))
     places = map_batches(docs, lambda b: _shared_runs(b, shared.value, wanted.value), "run long, id long, start long, size long")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("starts"), F.col("size").alias("ends")))
