@@ -1,10 +1,13 @@
 """Round trips through the stored tables and the registered views."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 from oracle import data_dir, rows_of
 
 from crosswalk import schemas as S
 from crosswalk.plans import batches, ingest, profiles
-from crosswalk.sources.tables import append_once, read_output, read_platform_tables, read_table, register_tables, replace_platform_tables
+from crosswalk.sources.tables import append_once, output_dir, read_output, read_platform_tables, read_table, register_tables, replace_platform_tables
 
 
 def test_routed_tables_read_back_as_the_long_tables(spark):
@@ -74,3 +77,9 @@ def test_latest_version_of_a_person_wins_and_a_half_written_one_is_completed(spa
         append_once(spark.createDataFrame(step, schema), "dimension", ["version", "person_id"], str(tmp_path))
     found = read_output(spark, "github_dimension", out_dir=str(tmp_path))
     assert sorted(r["alias"] for r in found.collect()) == ["b", "c", "d"]
+
+
+def test_a_cluster_may_keep_the_default_warehouse():
+    settings = {"spark.sql.warehouse.dir": f"file:{Path.cwd()}/spark-warehouse"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert output_dir(session) == f"file:{Path.cwd()}/spark-warehouse/crosswalk"
