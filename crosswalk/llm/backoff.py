@@ -27,11 +27,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm.common import map_batches, new_folder, read_documents, split_words, text_slices
+from crosswalk.llm.common import map_batches, new_folder, read_documents, split_words, text_bytes, text_slices
 
 #: Codes of the end of a text, and of what comes before its first word. Hashes of words have their second bit set.
 END, BEGIN = 0, 1
@@ -43,12 +42,22 @@ LARGEST_ADJUSTED = 5
 SLICE_BYTES = 24_000_000
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word (none is empty): the sum of a random number for each byte and its place."""
+    raw, starts = text_bytes(words)
+    place = np.arange(len(raw)) - np.repeat(starts[:-1], np.diff(starts))
+    value = ((place.astype(np.uint64) << np.uint64(8) | raw) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    value = (value ^ (value >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    value = (value ^ (value >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    value ^= value >> np.uint64(31)
+    return np.add.reduceat(value, starts[:-1]) if len(words) else value
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, place of the previous token, place of the token, codes by place) for all tokens of all texts."""
     words, starts = split_words(pc.ascii_lower(texts))
     coded = words.dictionary_encode()
-    spelled = coded.dictionary.cast(pa.binary()).to_pylist()
-    codes = np.array([END, BEGIN, *[xxhash.xxh64_intdigest(w) | 2 for w in spelled]], dtype=np.uint64).view(np.int64)
+    codes = np.concatenate([np.array([END, BEGIN], np.uint64), _hashes(coded.dictionary) | np.uint64(2)]).view(np.int64)
     row = np.repeat(np.arange(len(texts)), np.diff(starts) + 1)
     place = np.zeros(len(row), np.int64)
     place[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(starts))] = coded.indices.to_numpy() + 2

@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,10 @@ def test_held_out_documents_are_more_likely_than_by_single_words(spark, folder,
     assert {r["doc_id"] for r in rows.where("held_out").collect()} == {i for i in texts if zlib.crc32(str(i).encode()) % 7 == 2}
     sums = rows.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > 0.9 * sums[1]
+
+
+def test_different_words_have_different_hashes():
+    words = [f"{a}{i}{b}" for i in range(20_000) for a, b in (("", ""), ("a", ""), ("", "a"), ("é", "b"))] + ["\0", "\0\0", "ab", "ba"]
+    found = backoff._hashes(pa.array(words)) | np.uint64(2)
+    assert len(np.unique(found)) == len(set(words))
+    assert backoff._hashes(pa.array(words)[7:9]).tolist() == [backoff._hashes(pa.array([w]))[0] for w in words[7:9]]
